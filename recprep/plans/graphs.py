@@ -13,7 +13,7 @@ from recprep.operators.components import bipartite_components
 from recprep.operators.encoding import bipartite_edges as _bipartite_edges
 from recprep.operators.encoding import indexed_baskets, item_dictionary
 from recprep.operators.stats import summary_columns
-from recprep.plans.cohorts import BASKETS_CTE, INDEXED_CTE
+from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, INDEXED_CTE
 from recprep.plans.common import COHORT_MAX, COHORT_MIN, books_music_baskets, books_music_pairs
 
 DOMAINS = (BOOKS, MUSIC)
@@ -118,6 +118,11 @@ def cohort(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return users, _cohort_reviews(pairs, users)
 
 
+def common_users_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The indexed common users."""
+    return cohort(spark, tables_dir)[0]
+
+
 def cohort_holdings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Common users, the cohort's item dictionary, and ``product_category, customer_id_index, product_id, product_id_index``."""
     users, pairs = cohort(spark, tables_dir)
@@ -126,6 +131,38 @@ def cohort_holdings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return users, dictionary, held
 
 
+COHORT_HELD_CTE = COMMON_USERS_CTE + """,
+cohort_pairs AS (SELECT * FROM positive_pairs WHERE customer_id IN (SELECT customer_id FROM cohort)),
+cohort_dictionary AS (
+  SELECT product_category, product_id,
+         (row_number() OVER (PARTITION BY product_category ORDER BY product_id))::INT AS product_id_index
+  FROM (SELECT DISTINCT product_category, product_id FROM cohort_pairs)),
+held AS (
+  SELECT c.product_category, c.product_id, d.product_id_index, u.customer_id_index
+  FROM cohort_pairs c JOIN cohort_dictionary d USING (product_category, product_id) JOIN cohort u USING (customer_id)),
+user_edges AS (
+  SELECT DISTINCT a.product_category, a.customer_id_index AS src, b.customer_id_index AS dst
+  FROM held a JOIN held b ON a.product_category = b.product_category AND a.product_id = b.product_id
+  WHERE a.customer_id_index <> b.customer_id_index)"""
+
+PRODUCT_EDGES_SQL = "WITH " + COHORT_HELD_CTE + """
+SELECT DISTINCT a.product_category, a.product_id_index AS src, b.product_id_index AS dst
+FROM held a JOIN held b ON a.product_category = b.product_category AND a.customer_id_index = b.customer_id_index
+WHERE a.product_id_index <> b.product_id_index
+"""
+
+CUSTOMER_EDGES_SQL = "WITH " + COHORT_HELD_CTE + "\nSELECT * FROM user_edges"
+
+COMBINED_CUSTOMER_EDGES_SQL = "WITH " + COHORT_HELD_CTE + "\nSELECT DISTINCT src, dst FROM user_edges"
+
+CUSTOMER_DEGREES_SQL = "WITH " + COHORT_HELD_CTE + """,
+deg AS (SELECT product_category, src, count(*) AS degree FROM user_edges GROUP BY ALL)
+SELECT c.product_category, u.customer_id_index, coalesce(d.degree, 0)::BIGINT AS degree
+FROM cohort u CROSS JOIN (VALUES ('Books'), ('Music')) c(product_category)
+LEFT JOIN deg d ON d.product_category = c.product_category AND d.src = u.customer_id_index
+"""
+
+
 def product_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per domain, directed edges between product indexes held by one common user."""
     _, _, held = cohort_holdings(spark, tables_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recprep.plans import cleaning, cohorts, graphs, profiles
+from recprep.plans import cleaning, cohorts, graphs, pairs, profiles
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -26,6 +26,10 @@ CASES = {
     "raw_item_graph": (graphs.raw_item_graph, graphs.RAW_ITEM_GRAPH_SQL),
     "item_graph": (graphs.item_graph, graphs.ITEM_GRAPH_SQL),
     "bipartite_edges": (graphs.bipartite_edges, graphs.BIPARTITE_EDGES_SQL),
+    "product_edges": (graphs.product_edges, graphs.PRODUCT_EDGES_SQL),
+    "customer_edges": (graphs.customer_edges, graphs.CUSTOMER_EDGES_SQL),
+    "combined_customer_edges": (graphs.combined_customer_edges, graphs.COMBINED_CUSTOMER_EDGES_SQL),
+    "customer_degrees": (graphs.customer_degrees, graphs.CUSTOMER_DEGREES_SQL),
     "corpus_stats": (profiles.corpus_stats, profiles.CORPUS_STATS_SQL),
     "domain_coverage": (profiles.domain_coverage, profiles.DOMAIN_COVERAGE_SQL),
     "matrix_density": (profiles.matrix_density, profiles.MATRIX_DENSITY_SQL),
@@ -42,3 +46,18 @@ def test_matches_duckdb(spark, name, folder):
     query, sql = CASES[name]
     where = tables_dir(folder)
     assert_same(query(spark, where), duck(where), sql, columns=False)
+
+
+PAIR_CASES = {
+    "all_pairs_baskets": (pairs.all_pairs_baskets, pairs.ALL_PAIRS_BASKETS_SQL),
+    "pair_item_graphs": (pairs.pair_item_graphs, pairs.PAIR_ITEM_GRAPHS_SQL),
+    "pair_cohort_stats": (pairs.pair_cohort_stats, pairs.PAIR_COHORT_STATS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PAIR_CASES))
+def test_pairs_match_duckdb(spark, name, folder):
+    query, sql = PAIR_CASES[name]
+    where = tables_dir(folder)
+    assert_same(query(spark, where), duck(where), sql, columns=False)

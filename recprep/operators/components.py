@@ -5,7 +5,9 @@ takes the smallest label among itself and its neighbours, then (2) jumps:
 a node takes the label of its label.  Labels only decrease and always name
 a node of the same component, so at the fixed point every node carries the
 smallest id of its component.  Jumping makes long chains collapse in a
-logarithmic number of rounds instead of one round per hop.
+logarithmic number of rounds instead of one round per hop.  Because labels
+only decrease, a round changed nothing exactly when the sum of labels did
+not change, which is one aggregate over the saved labels.
 
 Each round's labels are saved to the checkpoint folder, cutting lineage and
 bounding the work lost with an executor to one round.  All steps are
@@ -15,22 +17,34 @@ aggregation of ``min``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recprep.sources.stages import materialize
 
+# Bit layout of bipartite node ids: group, side, id.
+ID_BITS = 44
+SIDE_BIT = 1 << ID_BITS
+GROUP_SHIFT = ID_BITS + 1
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component``: the smallest node id in each node's component.
 
-    ``nodes`` has a ``node`` column (bigint-compatible, unique); ``edges`` has
+    ``nodes`` has a ``node`` column (bigint-compatible); ``edges`` has
     ``src, dst`` and is treated as undirected.  Isolated nodes are their own
     component.
     """
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = materialize(undirected.where(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(nodes.select(F.col("node").cast("bigint").alias("node")).distinct().withColumn("label", F.col("node")))
+    labels = nodes.select(F.col("node").cast("bigint").alias("node")).distinct().withColumn("label", F.col("node"))
+    previous = None
     for _ in range(max_rounds):
         # Hook: smallest label over the closed neighbourhood.
         offered = undirected.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
@@ -42,21 +56,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = hooked.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("__grand"), F.col("label"))).alias("label")
         )
-        nxt = materialize(jumped)
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
+        labels = materialize(jumped)
+        total = _label_sum(labels)
+        if total == previous:
             return labels.withColumnRenamed("label", "component")
+        previous = total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def bipartite_components(holdings: DataFrame, holder: str, item: str, label_side: str) -> DataFrame:
+def bipartite_components(
+    holdings: DataFrame,
+    holder: str,
+    item: str,
+    label_side: str,
+    group_col: str | None = None,
+    groups: Sequence[str] = (),
+) -> DataFrame:
     """Components of the holder-item bipartite graph, labelled on one side.
 
     Two ``label_side`` nodes (``"item"`` or ``"holder"``) are connected in the
@@ -64,17 +79,36 @@ def bipartite_components(holdings: DataFrame, holder: str, item: str, label_side
     exactly when they are connected in the bipartite graph, so components
     are computed on the bipartite edges - one edge per holding - instead of
     the quadratic projection.  ``holder`` and ``item`` are non-negative
-    integers below 2**40; the other side is offset above them so the
-    minimum of a component is always on the labelled side.
+    integers below 2**44.  With ``group_col``, one independent graph per
+    value in ``groups`` is solved in the same rounds; the result then keeps
+    ``group_col``.  Returns ``[group_col,] node, component`` for labelled
+    nodes.
     """
-    offset = F.lit(1 << 40).cast("bigint")
-    if label_side == "item":
-        own, other = F.col(item).cast("bigint"), F.col(holder).cast("bigint") + offset
-    elif label_side == "holder":
-        own, other = F.col(holder).cast("bigint"), F.col(item).cast("bigint") + offset
-    else:
+    if label_side not in ("item", "holder"):
         raise ValueError("label_side must be 'item' or 'holder'")
+    own_col, other_col = (item, holder) if label_side == "item" else (holder, item)
+    base = F.lit(0).cast("bigint")
+    if group_col is not None:
+        code = F.lit(None).cast("bigint")
+        for i, g in enumerate(groups):
+            code = F.when(F.col(group_col) == F.lit(g), F.lit(i).cast("bigint")).otherwise(code)
+        base = F.shiftleft(code, GROUP_SHIFT)
+    own = base + F.col(own_col).cast("bigint")
+    other = base + F.lit(SIDE_BIT).cast("bigint") + F.col(other_col).cast("bigint")
     edges = holdings.select(own.alias("src"), other.alias("dst"))
     nodes = holdings.select(own.alias("node")).unionByName(holdings.select(other.alias("node")))
-    comp = connected_components(nodes, edges)
-    return comp.where(F.col("node") < offset)
+    comp = connected_components(nodes, edges).where(
+        F.col("node").bitwiseAND(F.lit(SIDE_BIT).cast("bigint")) == 0
+    )
+    low = F.lit(SIDE_BIT - 1).cast("bigint")
+    out = comp.select(
+        F.shiftright("node", GROUP_SHIFT).alias("__g"),
+        F.col("node").bitwiseAND(low).alias("node"),
+        F.col("component").bitwiseAND(low).alias("component"),
+    )
+    if group_col is None:
+        return out.drop("__g")
+    name = F.lit(None).cast("string")
+    for i, g in enumerate(groups):
+        name = F.when(F.col("__g") == F.lit(i), F.lit(g)).otherwise(name)
+    return out.select(name.alias(group_col), "node", "component")

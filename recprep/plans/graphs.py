@@ -97,18 +97,12 @@ def item_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     quadratic item-item projection.
     """
     edges = _bipartite_edges(indexed(spark, tables_dir), DOMAINS)
-    parts = []
-    for d in DOMAINS:
-        one = edges.where(F.col("product_category") == F.lit(d.category))
-        comp = bipartite_components(one, holder="user", item="item", label_side="item")
-        parts.append(
-            comp.select(
-                F.lit(d.category).alias("product_category"),
-                F.col("node").cast("int").alias("node"),
-                F.col("component").cast("int").alias("component"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    comp = bipartite_components(
+        edges, holder="user", item="item", label_side="item", group_col="product_category", groups=[d.category for d in DOMAINS]
+    )
+    return comp.select(
+        "product_category", F.col("node").cast("int").alias("node"), F.col("component").cast("int").alias("component")
+    )
 
 
 def cohort(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -197,7 +191,7 @@ def customer_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame
     component structure of the user-(domain, item) bipartite graph.
     """
     users, _, held = cohort_holdings(spark, tables_dir)
-    n_items = F.lit(1 << 32).cast("bigint")
+    n_items = F.lit(1 << 40).cast("bigint")
     # Item ids from both domains kept apart: Books indexes, then Music ones shifted.
     item = F.when(F.col("product_category") == F.lit(BOOKS.category), F.col("product_id_index").cast("bigint")).otherwise(
         F.col("product_id_index").cast("bigint") + n_items

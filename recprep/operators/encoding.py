@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from recprep.domains import Domain
 from recprep.functions.hashing import uniform_fold
 from recprep.operators.indexing import index_ids
+from recprep.sources.stages import materialize
 
 SEED = 1
 BINS = 10
@@ -74,7 +75,13 @@ def indexed_baskets(
 
     Index arrays line up with the sorted id arrays: the dictionary preserves
     id order, so sorting the collected indexes sorts them by id.
+
+    The baskets feed four branches (dictionary, user index, item codes and
+    the final join), so they are saved once to the checkpoint folder
+    instead of being recomputed from the review scan by each branch; the
+    result is saved too, as it is the stage every later output reads.
     """
+    baskets = materialize(baskets)
     if dictionary is None:
         dictionary = basket_dictionary(baskets, [source, target])
     users = index_ids(baskets.select("customer_id"), "customer_id", "customer_id_index")
@@ -88,7 +95,7 @@ def indexed_baskets(
             F.array_sort(F.collect_list(F.when(cat == F.lit(target.category), F.col("product_id_index")))).alias(target.indexes),
         )
     )
-    return (
+    return materialize(
         baskets.join(users, "customer_id")
         .join(coded, "customer_id")
         .select(

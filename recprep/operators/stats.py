@@ -122,9 +122,14 @@ def _long(df: DataFrame, columns: Sequence[str], label: str = "column_name") ->
     return df.select(stacked.alias("__s")).select(f"__s.{label}", "__s.value")
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, n, mean, stddev, min, max`` per column (sample standard deviation)."""
-    return (
+def _column_stats(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = ()) -> DataFrame:
+    """Every listed column's statistics in one aggregation; empty input gives n 0 and nulls."""
+    spark = df.sparkSession
+    q_exprs = [
+        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)").cast("int").alias(_qname(q))
+        for q in quantiles
+    ]
+    stats = (
         _long(df, columns)
         .groupBy("column_name")
         .agg(
@@ -132,38 +137,38 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("stddev"),
             F.min("value").cast("int").alias("min"),
+            *q_exprs,
             F.max("value").cast("int").alias("max"),
         )
     )
-
-
-def _describe_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Describe every listed column even when ``df`` is empty (n 0, the rest null)."""
-    spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    stats = describe_columns(df, columns)
     return names.join(stats, "column_name", "left").select(
         "column_name",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         "mean",
         "stddev",
         "min",
+        *[_qname(q) for q in quantiles],
         "max",
     )
 
 
+def _qname(q: float) -> str:
+    return f"p{int(round(q * 100))}"
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, n, mean, stddev, min, max`` per column (sample standard deviation)."""
+    return _column_stats(df, columns)
+
+
+def _describe_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _column_stats(df, columns)
+
+
 def summary_columns(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = QUARTILES) -> DataFrame:
-    """Describe plus exact quartiles (``percentile_disc``) per column."""
-    spark = df.sparkSession
-    q_exprs = [
-        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)").cast("int").alias(f"p{int(round(q * 100))}")
-        for q in quantiles
-    ]
-    qs = _long(df, columns).groupBy("column_name").agg(*q_exprs)
-    base = _describe_all(df, columns)
-    out = base.join(qs, "column_name", "left")
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    return out.select("column_name", "n", "mean", "stddev", "min", *names, "max")
+    """Describe plus exact quartiles (``percentile_disc``) per column, in one aggregation."""
+    return _column_stats(df, columns, quantiles)
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = QUARTILES, accuracy: int = 10000) -> DataFrame:

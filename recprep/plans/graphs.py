@@ -13,6 +13,7 @@ from recprep.operators.components import bipartite_components
 from recprep.operators.encoding import bipartite_edges as _bipartite_edges
 from recprep.operators.encoding import indexed_baskets, item_dictionary
 from recprep.operators.stats import summary_columns
+from recprep.sources.stages import materialize
 from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, INDEXED_CTE
 from recprep.plans.common import COHORT_MAX, COHORT_MIN, books_music_baskets, books_music_pairs
 
@@ -121,7 +122,8 @@ def cohort_holdings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     """Common users, the cohort's item dictionary, and ``product_category, customer_id_index, product_id, product_id_index``."""
     users, pairs = cohort(spark, tables_dir)
     dictionary = item_dictionary(pairs)
-    held = pairs.join(users, "customer_id").join(dictionary, ["product_category", "product_id"])
+    # Saved once: edges, degrees and components all start from these rows.
+    held = materialize(pairs.join(users, "customer_id").join(dictionary, ["product_category", "product_id"]))
     return users, dictionary, held
 
 

@@ -104,18 +104,25 @@ def restrict_to_popular(
 
     ``pairs`` has ``product_category, customer_id, product_id`` (distinct,
     non-null).  Categories mapped to ``None`` (or absent) are not filtered.
+    The passing items - few when thresholds are high - are semi-joined back,
+    so adaptive execution can broadcast them once measured.
     """
     limited = {c: m for c, m in min_users.items() if m is not None}
     if not limited:
         return pairs
+    cat = F.col("product_category")
     threshold = F.lit(None).cast("bigint")
     for category, m in limited.items():
-        threshold = F.when(F.col("product_category") == F.lit(category), F.lit(m)).otherwise(threshold)
-    counts = item_user_counts(
-        pairs.where(F.col("product_category").isin(list(limited))), ("product_category", "product_id")
+        threshold = F.when(cat == F.lit(category), F.lit(m)).otherwise(threshold)
+    names = list(limited)
+    scoped = pairs.where(cat.isin(names))
+    passing = (
+        item_user_counts(scoped, ("product_category", "product_id"))
+        .where(F.col("users") >= threshold)
+        .select("product_category", "product_id")
     )
-    failing = counts.where(F.col("users") < threshold).select("product_category", "product_id")
-    return pairs.join(failing, ["product_category", "product_id"], "left_anti")
+    kept = scoped.join(passing, ["product_category", "product_id"], "left_semi")
+    return kept.unionByName(pairs.where(~cat.isin(names)))
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from recprep.sources.stages import materialize
 
 SEED = 1
 BINS = 10
+# Name of the user id space when users and items are numbered together; not a category.
+USER_SPACE = "\u0000users"
 
 
 def user_bins(baskets: DataFrame, seed: int = SEED, bins: int = BINS) -> DataFrame:
@@ -83,8 +85,24 @@ def indexed_baskets(
     """
     baskets = materialize(baskets)
     if dictionary is None:
-        dictionary = basket_dictionary(baskets, [source, target])
-    users = index_ids(baskets.select("customer_id"), "customer_id", "customer_id_index")
+        # Users and both item spaces are numbered in one range-partitioned pass.
+        ids = (
+            basket_items(baskets, [source, target])
+            .select(F.col("product_category").alias("__space"), F.col("product_id").alias("__id"))
+            .distinct()
+            .unionByName(baskets.select(F.lit(USER_SPACE).alias("__space"), F.col("customer_id").alias("__id")))
+        )
+        numbered = index_ids(ids, "__id", "__index", group_cols=["__space"])
+        users = numbered.where(F.col("__space") == F.lit(USER_SPACE)).select(
+            F.col("__id").alias("customer_id"), F.col("__index").alias("customer_id_index")
+        )
+        dictionary = numbered.where(F.col("__space") != F.lit(USER_SPACE)).select(
+            F.col("__space").alias("product_category"),
+            F.col("__id").alias("product_id"),
+            F.col("__index").alias("product_id_index"),
+        )
+    else:
+        users = index_ids(baskets.select("customer_id"), "customer_id", "customer_id_index")
     cat = F.col("product_category")
     coded = (
         basket_items(baskets, [source, target])
@@ -114,8 +132,13 @@ def indexed_baskets(
 
 def catalog_size(dictionary: DataFrame, category: str) -> int:
     """N, the number of items in one category's dictionary (a single scalar)."""
-    row = dictionary.where(F.col("product_category") == F.lit(category)).agg(F.count(F.lit(1))).first()
-    return int(row[0])
+    return catalog_sizes(dictionary).get(category, 0)
+
+
+def catalog_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """N per category of a dictionary, in one aggregate (one row per category)."""
+    rows = dictionary.groupBy("product_category").agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r.product_category: int(r.n) for r in rows}
 
 
 def bipartite_edges(indexed: DataFrame, domains: Sequence[Domain]) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recprep.domains import BOOKS, MUSIC
 from recprep.operators import training as ops
-from recprep.operators.encoding import basket_dictionary, catalog_size, indexed_baskets
+from recprep.operators.encoding import indexed_baskets
 from recprep.operators.sampling import negative_samples as _negative_samples
 from recprep.operators.stats import non_null_counts
 from recprep.plans.common import books_music_baskets
@@ -14,16 +15,12 @@ from recprep.plans.common import books_music_baskets
 
 def sampled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Indexed baskets and their negative samples, with catalog sizes counted from the dictionary."""
-    baskets = books_music_baskets(spark, tables_dir)
-    dictionary = basket_dictionary(baskets, [BOOKS, MUSIC])
-    indexed = indexed_baskets(baskets, BOOKS, MUSIC, dictionary=dictionary)
-    samples = _negative_samples(
-        indexed,
-        BOOKS,
-        MUSIC,
-        catalog_size(dictionary, BOOKS.category),
-        catalog_size(dictionary, MUSIC.category),
-    )
+    indexed = indexed_baskets(books_music_baskets(spark, tables_dir), BOOKS, MUSIC)
+    # Indexes are 1..N and every dictionary item is held, so N is the largest index.
+    sizes = indexed.agg(
+        F.max(F.array_max(BOOKS.indexes)).alias("books"), F.max(F.array_max(MUSIC.indexes)).alias("music")
+    ).first()
+    samples = _negative_samples(indexed, BOOKS, MUSIC, int(sizes.books or 0), int(sizes.music or 0))
     return indexed, samples
 
 

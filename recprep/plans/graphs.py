@@ -90,6 +90,22 @@ def graph_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+GRAPH_DEGREE_SUMMARY_SQL = "WITH " + INDEXED_CTE + """,
+held AS (
+  SELECT 'Books' AS product_category, unnest(book_id_indexes) AS node, book_id_indexes AS basket FROM indexed
+  UNION ALL SELECT 'Music', unnest(music_id_indexes), music_id_indexes FROM indexed),
+pairs2 AS (SELECT product_category, node, unnest(basket) AS nbr FROM held),
+degrees AS (
+  SELECT product_category, node, (count(DISTINCT nbr) FILTER (WHERE nbr <> node))::INT AS d
+  FROM pairs2 GROUP BY product_category, node),
+cats AS (SELECT * FROM (VALUES ('Books'), ('Music')) t(product_category))
+SELECT c.product_category, count(d.d) AS n, avg(d.d) AS mean, stddev_samp(d.d) AS stddev, min(d.d) AS min,
+       quantile_disc(d.d, 0.25) AS p25, quantile_disc(d.d, 0.5) AS p50, quantile_disc(d.d, 0.75) AS p75,
+       max(d.d) AS max
+FROM cats c LEFT JOIN degrees d USING (product_category) GROUP BY c.product_category
+"""
+
+
 def item_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per domain, each item's connected component (smallest item index in it).
 

@@ -31,6 +31,8 @@ from recprep.plans.common import (
     domain_pairs,
     reviews,
 )
+from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, PAIRS_CTE
+from recprep.plans.graphs import COHORT_HELD_CTE
 from recprep.sources.stages import stage_complete, work_dir, write_stage
 
 
@@ -82,6 +84,14 @@ def review_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return row_counts(spark, paths)
 
 
+REVIEW_GRAPH_JOB_SQL = "WITH " + BASKETS_CTE + """
+SELECT 'indexed_and_binned_reviews' AS output, count(*) AS "rows" FROM baskets
+UNION ALL SELECT 'binned_reviews', count(*) FROM baskets
+UNION ALL SELECT 'books_graph', count(DISTINCT x) FROM (SELECT unnest(book_ids) AS x FROM baskets)
+UNION ALL SELECT 'music_graph', count(DISTINCT x) FROM (SELECT unnest(music_ids) AS x FROM baskets)
+"""
+
+
 def _stage(spark: SparkSession, path: str, build, files: int | None = None) -> DataFrame:
     """Reuse a committed stage at ``path``, else build, save and reload it."""
     if not stage_complete(spark, path):
@@ -149,6 +159,32 @@ def training_data_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return row_counts(spark, {name: p[name] for name in listed})
 
 
+# Every Books positive p of a user yields min(p, N - p) negatives, hence p * min(p, N - p) triples.
+TRAINING_DATA_JOB_SQL = "WITH " + PAIRS_CTE + """,
+items AS (SELECT product_category, product_id, count(*) AS users FROM positive_pairs GROUP BY ALL),
+popular AS (
+  SELECT p.* FROM positive_pairs p JOIN items i USING (product_category, product_id)
+  WHERE i.users >= CASE WHEN p.product_category = 'Books' THEN 100 ELSE 80 END),
+grouped AS (
+  SELECT customer_id,
+         list(product_id) FILTER (WHERE product_category = 'Books') AS book_ids,
+         list(product_id) FILTER (WHERE product_category = 'Music') AS music_ids
+  FROM popular GROUP BY customer_id),
+baskets AS (
+  SELECT * FROM grouped WHERE len(book_ids) BETWEEN 10 AND 55 AND len(music_ids) BETWEEN 10 AND 33),
+n AS (SELECT count(DISTINCT x) AS books FROM (SELECT unnest(book_ids) AS x FROM baskets)),
+triples AS (
+  SELECT coalesce(sum(len(book_ids) * least(len(book_ids), n.books - len(book_ids))), 0)::BIGINT AS t
+  FROM baskets, n)
+SELECT 'dense_reviews' AS output, count(*) AS "rows" FROM baskets
+UNION ALL SELECT 'indexed_and_binned_reviews', count(*) FROM baskets
+UNION ALL SELECT 'music_graph', count(DISTINCT x) FROM (SELECT unnest(music_ids) AS x FROM baskets)
+UNION ALL SELECT 'positive_negative_reviews', count(*) FROM baskets
+UNION ALL SELECT 'user_positive_negative_explode', t FROM triples
+UNION ALL SELECT 'dataset_bin_split', t FROM triples
+"""
+
+
 def _cohort_frames(pairs: DataFrame, source: str, target: str, minimum: int, maximum: int):
     users = cohort.common_users(pairs, source, target, minimum, maximum)
     held = cohort.cohort_reviews(pairs, users)
@@ -187,6 +223,16 @@ def cross_domain_cohort_job(
     return row_counts(spark, paths)
 
 
+CROSS_DOMAIN_COHORT_JOB_SQL = "WITH " + COMMON_USERS_CTE + """,
+cohort_pairs AS (SELECT * FROM positive_pairs WHERE customer_id IN (SELECT customer_id FROM cohort))
+SELECT 'common_customer_ids' AS output, count(*) AS "rows" FROM cohort
+UNION ALL SELECT 'source_reviews', count(*) FROM cohort_pairs WHERE product_category = 'Books'
+UNION ALL SELECT 'target_reviews', count(*) FROM cohort_pairs WHERE product_category = 'Music'
+UNION ALL SELECT 'source_product_ids', count(DISTINCT product_id) FROM cohort_pairs WHERE product_category = 'Books'
+UNION ALL SELECT 'target_product_ids', count(DISTINCT product_id) FROM cohort_pairs WHERE product_category = 'Music'
+"""
+
+
 def graph_edges_job(
     spark: SparkSession,
     tables_dir: str,
@@ -219,6 +265,18 @@ def graph_edges_job(
     return row_counts(spark, paths)
 
 
+GRAPH_EDGES_JOB_SQL = "WITH " + COHORT_HELD_CTE + """,
+item_edges AS (
+  SELECT DISTINCT a.product_category, a.product_id_index AS src, b.product_id_index AS dst
+  FROM held a JOIN held b ON a.product_category = b.product_category AND a.customer_id_index = b.customer_id_index
+  WHERE a.product_id_index <> b.product_id_index)
+SELECT 'product_edges' AS output, count(*) AS "rows" FROM item_edges
+UNION ALL SELECT 'customer_edges_source', count(*) FROM user_edges WHERE product_category = 'Books'
+UNION ALL SELECT 'customer_edges_target', count(*) FROM user_edges WHERE product_category = 'Music'
+UNION ALL SELECT 'customer_edges', count(*) FROM (SELECT DISTINCT src, dst FROM user_edges)
+"""
+
+
 def pair_datasets(
     spark: SparkSession,
     reviews_df: DataFrame,

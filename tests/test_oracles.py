@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recprep.plans import cleaning, cohorts, graphs, pairs, profiles
+from recprep.plans import cleaning, cohorts, graphs, jobs, pairs, profiles
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -30,6 +30,11 @@ CASES = {
     "customer_edges": (graphs.customer_edges, graphs.CUSTOMER_EDGES_SQL),
     "combined_customer_edges": (graphs.combined_customer_edges, graphs.COMBINED_CUSTOMER_EDGES_SQL),
     "customer_degrees": (graphs.customer_degrees, graphs.CUSTOMER_DEGREES_SQL),
+    "graph_degree_summary": (graphs.graph_degree_summary, graphs.GRAPH_DEGREE_SUMMARY_SQL),
+    "review_graph_job": (jobs.review_graph_job, jobs.REVIEW_GRAPH_JOB_SQL),
+    "training_data_job": (jobs.training_data_job, jobs.TRAINING_DATA_JOB_SQL),
+    "cross_domain_cohort_job": (jobs.cross_domain_cohort_job, jobs.CROSS_DOMAIN_COHORT_JOB_SQL),
+    "graph_edges_job": (jobs.graph_edges_job, jobs.GRAPH_EDGES_JOB_SQL),
     "corpus_stats": (profiles.corpus_stats, profiles.CORPUS_STATS_SQL),
     "domain_coverage": (profiles.domain_coverage, profiles.DOMAIN_COVERAGE_SQL),
     "matrix_density": (profiles.matrix_density, profiles.MATRIX_DENSITY_SQL),

@@ -126,11 +126,13 @@ def restrict_to_popular(
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Drop re-delivered copies: one row per ``review_id``.
-
-    Copies of a review are equal in every column, so deduplicating on the
-    key alone equals a whole-row distinct, while hashing one column.  The
-    dedupe keeps one row per key in each map task before the shuffle, so a
-    large group of copies collapses early.
+    """Drop re-delivered copies: rows equal in every column collapse into one.
+
+    Copies of a review are equal in every column, so this leaves one row
+    per ``review_id`` while repeat reviews (new ids) all stay.  A whole-row
+    distinct runs as a hash aggregate keyed by the row, deduplicating inside
+    each map task before the shuffle, so a large group of copies collapses
+    early; keying on ``review_id`` alone would need a sort-based aggregate
+    carrying every text column as an aggregation buffer.
     """
-    return reviews.dropDuplicates(["review_id"])
+    return reviews.distinct()

@@ -6,10 +6,10 @@ Input is always the distinct, non-null positive pairs of the two domains,
 
 Plan shape: per-user item counts are aggregated first (partial aggregation
 keeps a very active user cheap), the bounds are applied to those counts,
-and only then are the surviving users' pairs shuffled into baskets.  The
-reference design joined the two domains before aggregating, which builds a
-books x music product per user; here each side is aggregated once and no
-join multiplies rows.
+and only then are the surviving users' pairs shuffled into baskets.
+Joining the two domains before aggregating would build a source x target
+product per user; here each side is aggregated once and no join
+multiplies rows.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from recprep.sources.reviews import REQUIRED_REVIEW_COLUMNS, read_table
 # Basket bounds of the batch job: distinct positive items per user, inclusive.
 BOOK_BOUNDS = (12, 55)
 MUSIC_BOUNDS = (9, 33)
-# The notebook run: popularity thresholds and its basket bounds.
+# The popular-item training run: popularity thresholds and its basket bounds.
 BOOK_MIN_USERS = 100
 MUSIC_MIN_USERS = 80
 POPULAR_BOOK_BOUNDS = (10, 55)

@@ -100,7 +100,7 @@ def _stage(spark: SparkSession, path: str, build, files: int | None = None) -> D
 
 
 def training_data_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The notebook run as a restartable job; every stage is saved and reused when complete.
+    """The popular-item training run as a restartable job; every stage is saved and reused when complete.
 
     Popular items (100 Books / 80 Music users) -> baskets (10-55 / 10-33)
     -> corpus statistics -> indexes and bins -> Music graph and its degree

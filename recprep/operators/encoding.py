@@ -72,9 +72,14 @@ def indexed_baskets(
     dictionary: DataFrame | None = None,
     seed: int = SEED,
     bins: int = BINS,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Dense baskets plus user index, per-domain item indexes and ``bin``.
 
+    ``dictionary`` (``product_category, product_id, product_id_index``) and
+    ``users`` (``customer_id, customer_id_index``) may be passed when they
+    were already built over exactly these baskets.
+
     Index arrays line up with the sorted id arrays: the dictionary preserves
     id order, so sorting the collected indexes sorts them by id.
 
@@ -84,7 +89,7 @@ def indexed_baskets(
     result is saved too, as it is the stage every later output reads.
     """
     baskets = materialize(baskets)
-    if dictionary is None:
+    if dictionary is None and users is None:
         # Users and both item spaces are numbered in one range-partitioned pass.
         ids = (
             basket_items(baskets, [source, target])
@@ -102,7 +107,10 @@ def indexed_baskets(
             F.col("__index").alias("product_id_index"),
         )
     else:
-        users = index_ids(baskets.select("customer_id"), "customer_id", "customer_id_index")
+        if dictionary is None:
+            dictionary = basket_dictionary(baskets, [source, target])
+        if users is None:
+            users = index_ids(baskets.select("customer_id"), "customer_id", "customer_id_index")
     cat = F.col("product_category")
     coded = (
         basket_items(baskets, [source, target])

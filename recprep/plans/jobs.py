@@ -318,7 +318,7 @@ def pair_datasets(
         )
     n_source = spark.read.parquet(paths["source_product_ids"]).count()
     n_target = spark.read.parquet(paths["target_product_ids"]).count()
-    indexed = indexed_baskets(baskets, src, tgt, dictionary=dictionary)
+    indexed = indexed_baskets(baskets, src, tgt, dictionary=dictionary, users=users)
     write_stage(negative_samples(indexed, src, tgt, n_source, n_target), paths["positive_negative_samples"])
     coded = held.join(users, "customer_id").join(dictionary, ["product_category", "product_id"])
     role_of = F.when(F.col("product_category") == F.lit(source), F.lit("source")).otherwise(F.lit("target"))

@@ -63,3 +63,75 @@ def fold_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_set_non_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-null count of each train/test column."""
     return non_null_counts(train_test_set(spark, tables_dir))
+
+
+def negative_collision_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain, how many sampled negatives the user actually rated 3 or lower.
+
+    Negatives are drawn from everything a user did not like, so an item the
+    user reviewed and disliked can be drawn.  This reports, per domain, the
+    sampled negatives, those that hit such a disliked item, and their share,
+    to judge whether "not positive" is a good enough notion of negative.
+    """
+    from recprep.plans.common import reviews
+
+    indexed, samples = sampled(spark, tables_dir)
+    cat = F.col("product_category")
+    # The dictionary, recovered from the aligned id and index arrays of the saved stage.
+    dictionary = (
+        indexed.select(
+            F.explode(
+                F.concat(
+                    *[
+                        F.transform(
+                            F.arrays_zip(F.col(d.ids).alias("i"), F.col(d.indexes).alias("x")),
+                            _tagger(d.category),
+                        )
+                        for d in (BOOKS, MUSIC)
+                    ]
+                )
+            ).alias("__e")
+        )
+        .select("__e.*")
+        .distinct()
+    )
+    disliked = (
+        reviews(spark, tables_dir)
+        .where(
+            cat.isin(BOOKS.category, MUSIC.category)
+            & (F.col("star_rating") <= 3)
+            & F.col("customer_id").isNotNull()
+            & F.col("product_id").isNotNull()
+        )
+        .select("product_category", "customer_id", "product_id")
+        .distinct()
+        .join(dictionary, ["product_category", "product_id"])
+        .select("product_category", "customer_id", F.col("product_id_index").cast("bigint").alias("item"), F.lit(True).alias("__hit"))
+    )
+    drawn = samples.select(
+        "customer_id",
+        F.explode(
+            F.concat(
+                F.transform(BOOKS.negatives, lambda x: F.struct(F.lit(BOOKS.category).alias("c"), x.alias("x"))),
+                F.transform(MUSIC.negatives, lambda x: F.struct(F.lit(MUSIC.category).alias("c"), x.alias("x"))),
+            )
+        ).alias("__n"),
+    ).select(F.col("__n.c").alias("product_category"), "customer_id", F.col("__n.x").alias("item"))
+    stats = (
+        drawn.join(disliked, ["product_category", "customer_id", "item"], "left")
+        .groupBy("product_category")
+        .agg(F.count(F.lit(1)).alias("negatives"), F.count("__hit").alias("disliked_negatives"))
+    )
+    frame = spark.createDataFrame([(d.category,) for d in (BOOKS, MUSIC)], "product_category string")
+    return frame.join(stats, "product_category", "left").select(
+        "product_category",
+        F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
+        F.coalesce("disliked_negatives", F.lit(0)).cast("bigint").alias("disliked_negatives"),
+        F.when(F.col("negatives") > 0, F.col("disliked_negatives") / F.col("negatives")).alias("share"),
+    )
+
+
+def _tagger(category: str):
+    return lambda e: F.struct(
+        F.lit(category).alias("product_category"), e["i"].alias("product_id"), e["x"].alias("product_id_index")
+    )

@@ -24,23 +24,29 @@ def training_triples(
     seed: int = SEED,
     splits: int = SPLITS,
     keep=(),
+    group_cols=(),
 ) -> DataFrame:
     """``user, bin, positive, negative, split``: every positive times every negative of a user.
 
     ``split`` is drawn once per (user, positive), between the two explodes,
     so all rows of one positive share it.  Positives and negatives are
     distinct sets, so no row repeats and no dedupe pass is needed.  Columns
-    named in ``keep`` are carried along unexploded.
+    named in ``keep`` are carried along unexploded; ``group_cols`` (such as
+    a pair id) lead the output and key the split draw.
     """
     user = F.col("customer_id_index")
     per_positive = samples.select(
+        *group_cols,
         user.alias("user"),
         "bin",
         F.explode(domain.indexes).alias("positive"),
         F.col(domain.negatives).alias("__negatives"),
         *keep,
-    ).withColumn("split", uniform_fold(seed, "split", splits, F.col("user"), F.col("positive")))
+    ).withColumn(
+        "split", uniform_fold(seed, "split", splits, *[F.col(g) for g in group_cols], F.col("user"), F.col("positive"))
+    )
     return per_positive.select(
+        *group_cols,
         "user",
         "bin",
         "positive",

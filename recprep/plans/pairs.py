@@ -81,3 +81,15 @@ SELECT *,
        CASE WHEN users * target_items > 0 THEN 100.0 * target_total / (users * target_items) END AS target_density
 FROM z
 """
+
+
+def pair_training_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training triples of every configured pair in one run, target arrays attached.
+
+    Per pair: its baskets, users and items indexed within the pair, negatives
+    drawn from the pair's own catalogs, then source positive x source negative
+    triples with ``split`` and the user's target positives and negatives.
+    """
+    baskets = ops.all_pairs_baskets(reviews(spark, tables_dir), domain_pairs(spark, tables_dir))
+    samples = ops.pair_negative_samples(ops.pair_indexed_baskets(baskets))
+    return ops.pair_training_triples(samples)

@@ -219,10 +219,23 @@ def corpus_counts(spark: SparkSession, source: str, files_per_batch: int | None
     )
 
 
+DAY_SECONDS = 24 * 3600
+
+
 def is_late(seconds: int = LATE_AFTER_SECONDS) -> Column:
-    """Arrived more than ``seconds`` after UTC midnight of the day written."""
-    written = F.to_timestamp(F.col("review_date"))
-    return F.col("ingested_at") > written + F.make_dt_interval(secs=F.lit(seconds))
+    """Arrived more than ``seconds`` after UTC midnight of the day written.
+
+    Computed on epoch seconds and epoch days, so the session time zone does
+    not move the boundary.
+    """
+    written = F.unix_date(F.col("review_date")).cast("bigint") * DAY_SECONDS
+    return F.unix_seconds(F.col("ingested_at")) > written + F.lit(seconds)
+
+
+def days_late() -> Column:
+    """Whole days from ``review_date`` to the UTC date of ``ingested_at``."""
+    arrived_day = F.floor(F.unix_seconds(F.col("ingested_at")) / F.lit(DAY_SECONDS))
+    return (arrived_day - F.unix_date(F.col("review_date"))).cast("int")
 
 
 def review_dedup(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -246,13 +259,12 @@ def late_review_quarantine(spark: SparkSession, source: str, files_per_batch: in
     """Split the deduplicated feed: late reviews to a quarantine table, the rest to the main table."""
     root = stream_dir(spark, "late_review_quarantine", source)
     feed = review_feed(spark, source, files_per_batch)
-    days_late = F.datediff(F.to_date(F.col("ingested_at")), F.col("review_date")).cast("int")
     flagged = feed.dropDuplicates(["review_id"]).withColumn("__late", is_late())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.where(F.col("__late")).select(
-            "review_id", "product_category", "review_date", "ingested_at", days_late.alias("days_late")
+            "review_id", "product_category", "review_date", "ingested_at", days_late().alias("days_late")
         ).write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={batch_id}")
         batch.where(~F.col("__late")).drop("__late").write.mode("overwrite").parquet(f"{root}/main/{BATCH}={batch_id}")
         batch.unpersist()

@@ -33,11 +33,11 @@ from recprep.plans.common import (
 )
 from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, PAIRS_CTE
 from recprep.plans.graphs import COHORT_HELD_CTE
-from recprep.sources.stages import stage_complete, work_dir, write_stage
+from recprep.sources.stages import job_dir, stage_complete, write_stage
 
 
-def _root(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return (out_dir or work_dir(spark, "jobs", name)).rstrip("/")
+def _root(spark: SparkSession, name: str, out_dir: str | None, tables_dir: str) -> str:
+    return (out_dir or job_dir(spark, name, tables_dir)).rstrip("/")
 
 
 def row_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
@@ -65,7 +65,7 @@ def review_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     from that saved copy, so user indexes and bins agree across outputs by
     construction.
     """
-    root = _root(spark, "review_graph", out_dir)
+    root = _root(spark, "review_graph", out_dir, tables_dir)
     raw = reviews(spark, tables_dir)  # fails early when a required column is missing
     pairs = positive_pairs(raw, [BOOKS.category, MUSIC.category])
     baskets = cohort.dense_baskets(pairs, BOOKS, MUSIC, BOOK_BOUNDS, MUSIC_BOUNDS)
@@ -108,7 +108,7 @@ def training_data_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     (bin 0) and train/test (bins 1-9).  Randomness is keyed hashing, so a
     rerun after a stop produces the same outputs as an uninterrupted run.
     """
-    root = _root(spark, "training_data", out_dir)
+    root = _root(spark, "training_data", out_dir, tables_dir)
     p = {
         name: f"{root}/{name}"
         for name in (
@@ -206,7 +206,7 @@ def cross_domain_cohort_job(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Common users, both domains' cohort interactions and product dictionaries, under one pair folder."""
-    root = f"{_root(spark, 'cross_domain', out_dir)}/{_folder(source, target)}"
+    root = f"{_root(spark, 'cross_domain', out_dir, tables_dir)}/{_folder(source, target)}"
     pairs = positive_pairs(reviews(spark, tables_dir), [source, target])
     users, held, dictionary = _cohort_frames(pairs, source, target, minimum, maximum)
     paths = {n: f"{root}/{n}" for n in ("common_customer_ids", "source_reviews", "target_reviews", "source_product_ids", "target_product_ids")}
@@ -243,7 +243,7 @@ def graph_edges_job(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Product edges (partitioned by domain) and customer edges per domain and combined."""
-    root = f"{_root(spark, 'graph_edges', out_dir)}/{_folder(source, target)}"
+    root = f"{_root(spark, 'graph_edges', out_dir, tables_dir)}/{_folder(source, target)}"
     pairs = positive_pairs(reviews(spark, tables_dir), [source, target])
     users, held, dictionary = _cohort_frames(pairs, source, target, minimum, maximum)
     coded = held.join(users, "customer_id").join(dictionary, ["product_category", "product_id"])
@@ -343,7 +343,7 @@ def domain_pair_export_job(
     Returns ``pair_id, output, rows``; a pair with an empty cohort reports
     zero rows for every output.
     """
-    root = _root(spark, "domain_pairs", out_dir)
+    root = _root(spark, "domain_pairs", out_dir, tables_dir)
     settings = domain_pairs(spark, tables_dir)
     if settings.limit(MAX_PAIRS + 1).count() > MAX_PAIRS:
         raise ValueError(f"more than {MAX_PAIRS} configured pairs")

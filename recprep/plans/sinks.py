@@ -9,7 +9,7 @@ from recprep.domains import BOOKS
 from recprep.operators.corpus import flag_reviews
 from recprep.plans.common import products, reviews
 from recprep.sources.stages import stage_roundtrip as _roundtrip
-from recprep.sources.stages import work_dir, write_stage
+from recprep.sources.stages import job_dir, write_stage
 
 
 def category_extract_job(
@@ -21,7 +21,7 @@ def category_extract_job(
     prunes partitions when the corpus is partitioned by category).  Returns
     the rows read back from the written dataset.
     """
-    root = (out_dir or work_dir(spark, "jobs", "category_extract")).rstrip("/")
+    root = (out_dir or job_dir(spark, "category_extract", tables_dir)).rstrip("/")
     path = f"{root}/{category}"
     raw = reviews(spark, tables_dir)
     write_stage(raw.where(F.col("product_category") == F.lit(category)), path)
@@ -33,7 +33,7 @@ CATEGORY_EXTRACT_JOB_SQL = "SELECT * FROM reviews WHERE product_category = 'Book
 
 def stage_roundtrip(spark: SparkSession, tables_dir: str, files: int = 1, out_dir: str | None = None) -> DataFrame:
     """Write the reviews as ``files`` Parquet files into a folder, replacing it, and read them back."""
-    path = (out_dir or work_dir(spark, "jobs", "stage_roundtrip")).rstrip("/")
+    path = (out_dir or job_dir(spark, "stage_roundtrip", tables_dir)).rstrip("/")
     return _roundtrip(reviews(spark, tables_dir), path, files=files)
 
 
@@ -45,7 +45,7 @@ def review_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Returns the quarantined ``review_id, reason`` rows read back.
     """
-    root = (out_dir or work_dir(spark, "jobs", "review_validation")).rstrip("/")
+    root = (out_dir or job_dir(spark, "review_validation", tables_dir)).rstrip("/")
     flagged = flag_reviews(reviews(spark, tables_dir), products(spark, tables_dir))
     write_stage(flagged.where(F.col("reason").isNotNull()).select("review_id", "reason"), f"{root}/quarantine")
     write_stage(flagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/valid")

@@ -9,6 +9,7 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,6 +43,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), *parts])
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Default output folder of a job: per job name and per input folder.
+
+    Keyed by the input, so a restartable job never reuses stages computed
+    from other tables.
+    """
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    return work_dir(spark, "jobs", f"{name}-{tag}")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint directory."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")

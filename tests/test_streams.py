@@ -52,3 +52,33 @@ def test_resume_across_files(spark):
     assert sum(counts_1.values()) < sum(counts_2.values())
     dedup = feeds.review_dedup(spark, feed)
     assert dedup.count() == dedup.select("review_id").distinct().count() == reviews.select("review_id").distinct().count()
+
+
+def test_late_reviews_update_their_day(spark):
+    feed = tempfile.mkdtemp(prefix="recprep-feed-") + "/feed"
+    reviews = spark.read.parquet(f"{tables_dir('sf0.01')}/reviews.parquet")
+    ordered = reviews.withColumn("__t", F.unix_seconds("ingested_at"))
+    middle = ordered.approxQuantile("__t", [0.6], 0.0)[0]
+    early = ordered.where(F.col("__t") <= middle).drop("__t")
+    late = ordered.where(F.col("__t") > middle).drop("__t")
+    early.write.parquet(feed)
+    first = {tuple(r[:2]): r.reviews for r in feeds.daily_category_counts(spark, feed).collect()}
+    late.write.mode("append").parquet(feed)
+    second = {tuple(r[:2]): r.reviews for r in feeds.daily_category_counts(spark, feed).collect()}
+    want = {
+        tuple(r[:2]): r.n
+        for r in reviews.groupBy("product_category", "review_date").agg(F.count_distinct("review_id").alias("n")).collect()
+    }
+    assert second == want
+    # Some day written before the cut received late reviews after it.
+    assert any(second[k] > v for k, v in first.items())
+
+
+def test_quarantine_and_main_split_the_distinct_feed(spark):
+    where = tables_dir("sf0.01")
+    late = streams.late_review_quarantine(spark, where)
+    root = feeds.stream_dir(spark, "late_review_quarantine", f"{where}/reviews.parquet")
+    main = spark.read.parquet(f"{root}/main")
+    distinct = spark.read.parquet(f"{where}/reviews.parquet").select("review_id").distinct().count()
+    assert late.count() + main.count() == distinct
+    assert late.select("review_id").intersect(main.select("review_id")).count() == 0

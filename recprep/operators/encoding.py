@@ -60,6 +60,31 @@ def item_dictionary(items: DataFrame) -> DataFrame:
     return index_ids(distinct, "product_id", "product_id_index", group_cols=["product_category"])
 
 
+def number_users_and_items(users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Index users and every category's items in one range-partitioned pass.
+
+    ``users`` has distinct ``customer_id``; ``items`` has ``product_category,
+    product_id`` (duplicates allowed).  Returns ``(customer_id,
+    customer_id_index)`` and the item dictionary ``(product_category,
+    product_id, product_id_index)``, each numbered from 1 in its own space.
+    """
+    ids = (
+        items.select(F.col("product_category").alias("__space"), F.col("product_id").alias("__id"))
+        .distinct()
+        .unionByName(users.select(F.lit(USER_SPACE).alias("__space"), F.col("customer_id").alias("__id")))
+    )
+    numbered = index_ids(ids, "__id", "__index", group_cols=["__space"])
+    user_index = numbered.where(F.col("__space") == F.lit(USER_SPACE)).select(
+        F.col("__id").alias("customer_id"), F.col("__index").alias("customer_id_index")
+    )
+    dictionary = numbered.where(F.col("__space") != F.lit(USER_SPACE)).select(
+        F.col("__space").alias("product_category"),
+        F.col("__id").alias("product_id"),
+        F.col("__index").alias("product_id_index"),
+    )
+    return user_index, dictionary
+
+
 def basket_dictionary(baskets: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     """The item dictionary of the items held in ``baskets``."""
     return item_dictionary(basket_items(baskets, domains))
@@ -90,21 +115,8 @@ def indexed_baskets(
     """
     baskets = materialize(baskets)
     if dictionary is None and users is None:
-        # Users and both item spaces are numbered in one range-partitioned pass.
-        ids = (
-            basket_items(baskets, [source, target])
-            .select(F.col("product_category").alias("__space"), F.col("product_id").alias("__id"))
-            .distinct()
-            .unionByName(baskets.select(F.lit(USER_SPACE).alias("__space"), F.col("customer_id").alias("__id")))
-        )
-        numbered = index_ids(ids, "__id", "__index", group_cols=["__space"])
-        users = numbered.where(F.col("__space") == F.lit(USER_SPACE)).select(
-            F.col("__id").alias("customer_id"), F.col("__index").alias("customer_id_index")
-        )
-        dictionary = numbered.where(F.col("__space") != F.lit(USER_SPACE)).select(
-            F.col("__space").alias("product_category"),
-            F.col("__id").alias("product_id"),
-            F.col("__index").alias("product_id_index"),
+        users, dictionary = number_users_and_items(
+            baskets.select("customer_id"), basket_items(baskets, [source, target])
         )
     else:
         if dictionary is None:

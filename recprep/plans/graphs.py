@@ -9,9 +9,10 @@ from recprep.domains import BOOKS, MUSIC
 from recprep.operators import graph
 from recprep.operators.cohort import cohort_reviews as _cohort_reviews
 from recprep.operators.cohort import common_users as _common_users
+from recprep.operators.cohort import qualifying_users
 from recprep.operators.components import bipartite_components
 from recprep.operators.encoding import bipartite_edges as _bipartite_edges
-from recprep.operators.encoding import indexed_baskets, item_dictionary
+from recprep.operators.encoding import indexed_baskets, number_users_and_items
 from recprep.operators.stats import summary_columns
 from recprep.sources.stages import materialize
 from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, INDEXED_CTE
@@ -136,8 +137,11 @@ def common_users_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_holdings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Common users, the cohort's item dictionary, and ``product_category, customer_id_index, product_id, product_id_index``."""
-    users, pairs = cohort(spark, tables_dir)
-    dictionary = item_dictionary(pairs)
+    pairs = books_music_pairs(spark, tables_dir)
+    qualified = qualifying_users(pairs, BOOKS.category, MUSIC.category, (COHORT_MIN, COHORT_MAX), (COHORT_MIN, COHORT_MAX))
+    held_pairs = _cohort_reviews(pairs, qualified)
+    users, dictionary = number_users_and_items(qualified.select("customer_id"), held_pairs)
+    pairs = held_pairs
     # Saved once: edges, degrees and components all start from these rows.
     held = materialize(pairs.join(users, "customer_id").join(dictionary, ["product_category", "product_id"]))
     return users, dictionary, held

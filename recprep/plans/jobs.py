@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recprep.domains import BOOKS, MUSIC, side
 from recprep.operators import cohort, graph, training
-from recprep.operators.encoding import basket_dictionary, indexed_baskets, item_dictionary
+from recprep.operators.encoding import basket_dictionary, indexed_baskets, number_users_and_items
 from recprep.operators.interactions import positive_pairs, restrict_to_popular
 from recprep.operators.indexing import index_ids
 from recprep.operators.sampling import negative_samples
@@ -186,9 +186,9 @@ UNION ALL SELECT 'dataset_bin_split', t FROM triples
 
 
 def _cohort_frames(pairs: DataFrame, source: str, target: str, minimum: int, maximum: int):
-    users = cohort.common_users(pairs, source, target, minimum, maximum)
-    held = cohort.cohort_reviews(pairs, users)
-    dictionary = item_dictionary(held)
+    qualified = cohort.qualifying_users(pairs, source, target, (minimum, maximum), (minimum, maximum))
+    held = cohort.cohort_reviews(pairs, qualified)
+    users, dictionary = number_users_and_items(qualified.select("customer_id"), held)
     return users, held, dictionary
 
 

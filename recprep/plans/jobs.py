@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recprep.domains import BOOKS, MUSIC, side
+from recprep.domains import BOOKS, MUSIC
 from recprep.operators import cohort, graph, training
-from recprep.operators.encoding import basket_dictionary, indexed_baskets, number_users_and_items
+from recprep.operators import pairs as pairs_ops
+from recprep.operators.encoding import indexed_baskets, number_users_and_items
 from recprep.operators.interactions import positive_pairs, restrict_to_popular
-from recprep.operators.indexing import index_ids
 from recprep.operators.sampling import negative_samples
 from recprep.operators.stats import corpus_stats, summary_columns
 from recprep.plans.common import (
@@ -33,7 +33,8 @@ from recprep.plans.common import (
 )
 from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, PAIRS_CTE
 from recprep.plans.graphs import COHORT_HELD_CTE
-from recprep.sources.stages import job_dir, stage_complete, write_stage
+from recprep.plans.pairs import PAIR_BASKETS_CTE
+from recprep.sources.stages import job_dir, materialize, stage_complete, write_stage
 
 
 def _root(spark: SparkSession, name: str, out_dir: str | None, tables_dir: str) -> str:
@@ -277,57 +278,73 @@ UNION ALL SELECT 'customer_edges', count(*) FROM (SELECT DISTINCT src, dst FROM
 """
 
 
-def pair_datasets(
-    spark: SparkSession,
-    reviews_df: DataFrame,
-    source: str,
-    target: str,
-    bounds: tuple[tuple[int, int], tuple[int, int]],
-    min_users: tuple[int | None, int | None],
-    root: str,
-) -> dict[str, str]:
-    """Write the eight datasets of one source/target pair under ``root``; returns their paths."""
-    src, tgt = side("source", source), side("target", target)
-    pairs = restrict_to_popular(positive_pairs(reviews_df, [source, target]), {source: min_users[0], target: min_users[1]})
-    qualified = cohort.qualifying_users(pairs, source, target, bounds[0], bounds[1])
-    users = index_ids(qualified.select("customer_id"), "customer_id", "customer_id_index")
-    names = (
-        "common_customer_ids",
-        "source_reviews",
-        "target_reviews",
-        "source_product_ids",
-        "target_product_ids",
-        "positive_negative_samples",
-        "product_edges",
-        "customer_edges",
-    )
-    paths = {n: f"{root}/{n}" for n in names}
-    write_stage(users, paths["common_customer_ids"])
-    users = spark.read.parquet(paths["common_customer_ids"])
-    held = cohort.cohort_reviews(pairs, users)
-    baskets = cohort.dense_baskets(held, src, tgt, bounds[0], bounds[1])
-    dictionary = basket_dictionary(baskets, [src, tgt])
-    for role, category in (("source", source), ("target", target)):
-        write_stage(
-            held.where(F.col("product_category") == F.lit(category)).select("customer_id", "product_id"),
-            paths[f"{role}_reviews"],
+def pair_frames(reviews_df: DataFrame, settings: DataFrame) -> dict[str, DataFrame]:
+    """The eight export datasets of every configured pair, computed in one plan and saved.
+
+    All pairs share one scan of the reviews, one popularity count per
+    category, one indexing pass (numbers restart per pair and side), one
+    sampling pass (each pair samples from its own catalogs) and one edge
+    pass.  Every frame carries ``pair_id`` and is saved to the checkpoint
+    folder, so writing a pair's folder only filters saved rows.
+    """
+    baskets = pairs_ops.all_pairs_baskets(reviews_df, settings)
+    indexed = pairs_ops.pair_indexed_baskets(baskets)
+    samples = materialize(
+        pairs_ops.pair_negative_samples(indexed).select(
+            "pair_id",
+            "customer_id",
+            "customer_id_index",
+            "source_id_indexes",
+            "source_negatives",
+            "target_id_indexes",
+            "target_negatives",
+            "bin",
         )
-        write_stage(
-            dictionary.where(F.col("product_category") == F.lit(category)).select("product_id", "product_id_index"),
-            paths[f"{role}_product_ids"],
+    )
+
+    def side_rows(role: str):
+        return F.transform(
+            F.arrays_zip(F.col(f"{role}_ids").alias("i"), F.col(f"{role}_id_indexes").alias("x")),
+            lambda e: F.struct(F.lit(role).alias("side"), e["i"].alias("product_id"), e["x"].alias("product_id_index")),
         )
-    n_source = spark.read.parquet(paths["source_product_ids"]).count()
-    n_target = spark.read.parquet(paths["target_product_ids"]).count()
-    indexed = indexed_baskets(baskets, src, tgt, dictionary=dictionary, users=users)
-    write_stage(negative_samples(indexed, src, tgt, n_source, n_target), paths["positive_negative_samples"])
-    coded = held.join(users, "customer_id").join(dictionary, ["product_category", "product_id"])
-    role_of = F.when(F.col("product_category") == F.lit(source), F.lit("source")).otherwise(F.lit("target"))
-    items = graph.co_held_pairs(coded.withColumn("domain", role_of), ["domain"], "customer_id_index", "product_id_index")
-    write_stage(items, paths["product_edges"])
-    user_edges = graph.shared_item_pairs(coded, [], "customer_id_index", ["product_category", "product_id"])
-    write_stage(user_edges, paths["customer_edges"])
-    return paths
 
+    held = materialize(
+        indexed.select(
+            "pair_id",
+            "customer_id",
+            "customer_id_index",
+            F.explode(F.concat(side_rows("source"), side_rows("target"))).alias("__e"),
+        ).select("pair_id", "customer_id", "customer_id_index", "__e.*")
+    )
+    frames = {
+        "common_customer_ids": indexed.select("pair_id", "customer_id", "customer_id_index"),
+        "positive_negative_samples": samples,
+        "product_edges": materialize(
+            graph.co_held_pairs(
+                held.withColumnRenamed("side", "domain"), ["pair_id", "domain"], "customer_id_index", "product_id_index"
+            )
+        ),
+        "customer_edges": materialize(
+            graph.shared_item_pairs(held, ["pair_id"], "customer_id_index", ["side", "product_id"])
+        ),
+    }
+    for role in ("source", "target"):
+        one = held.where(F.col("side") == F.lit(role))
+        frames[f"{role}_reviews"] = one.select("pair_id", "customer_id", "product_id")
+        frames[f"{role}_product_ids"] = one.select("pair_id", "product_id", "product_id_index").distinct()
+    return frames
+
+
+EXPORT_OUTPUTS = (
+    "common_customer_ids",
+    "source_reviews",
+    "target_reviews",
+    "source_product_ids",
+    "target_product_ids",
+    "positive_negative_samples",
+    "product_edges",
+    "customer_edges",
+)
 
 # Settings rows above which the per-pair export refuses to loop on the driver.
 MAX_PAIRS = 10_000
@@ -338,31 +355,53 @@ def domain_pair_export_job(
 ) -> DataFrame:
     """For every configured pair (or those in ``pair_ids``), write its eight datasets under ``pair_id=<id>``.
 
-    Each pair is an independent set of distributed jobs writing only its own
-    folder, so rerunning one pair replaces that folder and leaves the others.
+    The datasets of all selected pairs are computed together (see
+    :func:`pair_frames`); each pair's folder is then written from the saved
+    rows, so rerunning one pair replaces that folder and leaves the others.
     Returns ``pair_id, output, rows``; a pair with an empty cohort reports
     zero rows for every output.
     """
     root = _root(spark, "domain_pairs", out_dir, tables_dir)
     settings = domain_pairs(spark, tables_dir)
+    if pair_ids is not None:
+        settings = settings.where(F.col("pair_id").isin(list(pair_ids)))
     if settings.limit(MAX_PAIRS + 1).count() > MAX_PAIRS:
         raise ValueError(f"more than {MAX_PAIRS} configured pairs")
-    raw = reviews(spark, tables_dir)
+    selected = [r.pair_id for r in settings.select("pair_id").orderBy("pair_id").collect()]
+    frames = pair_frames(reviews(spark, tables_dir), settings)
     reports = []
-    for r in settings.orderBy("pair_id").collect():
-        if pair_ids is not None and r.pair_id not in pair_ids:
-            continue
-        paths = pair_datasets(
-            spark,
-            raw,
-            r.source_category,
-            r.target_category,
-            ((r.source_min_items, r.source_max_items), (r.target_min_items, r.target_max_items)),
-            (r.source_min_users, r.target_min_users),
-            f"{root}/pair_id={r.pair_id}",
-        )
-        reports.append(row_counts(spark, paths).select(F.lit(r.pair_id).cast("bigint").alias("pair_id"), "output", "rows"))
+    for pair_id in selected:
+        paths = {name: f"{root}/pair_id={pair_id}/{name}" for name in EXPORT_OUTPUTS}
+        for name in EXPORT_OUTPUTS:
+            frame = frames[name]
+            write_stage(frame.where(F.col("pair_id") == F.lit(pair_id)).drop("pair_id"), paths[name])
+        reports.append(row_counts(spark, paths).select(F.lit(pair_id).cast("bigint").alias("pair_id"), "output", "rows"))
     out = reports[0]
     for rep in reports[1:]:
         out = out.unionByName(rep)
     return out
+
+
+DOMAIN_PAIR_EXPORT_JOB_SQL = "WITH " + PAIR_BASKETS_CTE + """,
+held2 AS (
+  SELECT pair_id, customer_id, 'source' AS side, unnest(source_ids) AS product_id FROM pair_baskets
+  UNION ALL SELECT pair_id, customer_id, 'target', unnest(target_ids) FROM pair_baskets),
+counts AS (
+  SELECT pair_id, 'common_customer_ids' AS output, count(*) AS n FROM pair_baskets GROUP BY pair_id
+  UNION ALL SELECT pair_id, 'positive_negative_samples', count(*) FROM pair_baskets GROUP BY pair_id
+  UNION ALL SELECT pair_id, side || '_reviews', count(*) FROM held2 GROUP BY pair_id, side
+  UNION ALL SELECT pair_id, side || '_product_ids', count(DISTINCT product_id) FROM held2 GROUP BY pair_id, side
+  UNION ALL SELECT pair_id, 'product_edges', count(*) FROM (
+    SELECT DISTINCT a.pair_id, a.side, a.product_id, b.product_id FROM held2 a JOIN held2 b
+    ON a.pair_id = b.pair_id AND a.side = b.side AND a.customer_id = b.customer_id
+    WHERE a.product_id <> b.product_id) GROUP BY pair_id
+  UNION ALL SELECT pair_id, 'customer_edges', count(*) FROM (
+    SELECT DISTINCT a.pair_id, a.customer_id, b.customer_id FROM held2 a JOIN held2 b
+    ON a.pair_id = b.pair_id AND a.side = b.side AND a.product_id = b.product_id
+    WHERE a.customer_id <> b.customer_id) GROUP BY pair_id),
+outputs AS (
+  SELECT * FROM (VALUES ('common_customer_ids'), ('source_reviews'), ('target_reviews'), ('source_product_ids'),
+    ('target_product_ids'), ('positive_negative_samples'), ('product_edges'), ('customer_edges')) t(output))
+SELECT d.pair_id::BIGINT AS pair_id, o.output, coalesce(c.n, 0)::BIGINT AS "rows"
+FROM domain_pairs d CROSS JOIN outputs o LEFT JOIN counts c ON c.pair_id = d.pair_id AND c.output = o.output
+"""

@@ -35,6 +35,7 @@ CASES = {
     "training_data_job": (jobs.training_data_job, jobs.TRAINING_DATA_JOB_SQL),
     "cross_domain_cohort_job": (jobs.cross_domain_cohort_job, jobs.CROSS_DOMAIN_COHORT_JOB_SQL),
     "graph_edges_job": (jobs.graph_edges_job, jobs.GRAPH_EDGES_JOB_SQL),
+    "domain_pair_export_job": (jobs.domain_pair_export_job, jobs.DOMAIN_PAIR_EXPORT_JOB_SQL),
     "corpus_stats": (profiles.corpus_stats, profiles.CORPUS_STATS_SQL),
     "domain_coverage": (profiles.domain_coverage, profiles.DOMAIN_COVERAGE_SQL),
     "matrix_density": (profiles.matrix_density, profiles.MATRIX_DENSITY_SQL),

@@ -108,10 +108,11 @@ def indexed_baskets(
     Index arrays line up with the sorted id arrays: the dictionary preserves
     id order, so sorting the collected indexes sorts them by id.
 
-    The baskets feed four branches (dictionary, user index, item codes and
-    the final join), so they are saved once to the checkpoint folder
-    instead of being recomputed from the review scan by each branch; the
-    result is saved too, as it is the stage every later output reads.
+    The baskets feed three branches (dictionary, user index and item codes),
+    so they are saved once to the checkpoint folder instead of being
+    recomputed from the review scan by each branch.  Ids and indexes are
+    collected together per user, so the result needs no join back to the
+    baskets; it is saved too, as the stage every later output reads.
     """
     baskets = materialize(baskets)
     if dictionary is None and users is None:
@@ -124,27 +125,28 @@ def indexed_baskets(
         if users is None:
             users = index_ids(baskets.select("customer_id"), "customer_id", "customer_id_index")
     cat = F.col("product_category")
+
+    def held(domain: Domain):
+        # (id, index) pairs of one domain; sorting the structs sorts by id text.
+        entry = F.struct(F.col("product_id").alias("i"), F.col("product_id_index").alias("x"))
+        return F.array_sort(F.collect_list(F.when(cat == F.lit(domain.category), entry)))
+
     coded = (
         basket_items(baskets, [source, target])
         .join(dictionary, ["product_category", "product_id"])
         .groupBy("customer_id")
-        .agg(
-            F.array_sort(F.collect_list(F.when(cat == F.lit(source.category), F.col("product_id_index")))).alias(source.indexes),
-            F.array_sort(F.collect_list(F.when(cat == F.lit(target.category), F.col("product_id_index")))).alias(target.indexes),
-        )
+        .agg(held(source).alias("__s"), held(target).alias("__t"))
     )
     return materialize(
-        baskets.join(users, "customer_id")
-        .join(coded, "customer_id")
-        .select(
+        coded.join(users, "customer_id").select(
             "customer_id",
             "customer_id_index",
-            source.count,
-            target.count,
-            source.ids,
-            source.indexes,
-            target.ids,
-            target.indexes,
+            F.size("__s").alias(source.count),
+            F.size("__t").alias(target.count),
+            F.transform("__s", lambda e: e["i"]).alias(source.ids),
+            F.transform("__s", lambda e: e["x"]).alias(source.indexes),
+            F.transform("__t", lambda e: e["i"]).alias(target.ids),
+            F.transform("__t", lambda e: e["x"]).alias(target.indexes),
             bin_of("customer_id", seed, bins).alias("bin"),
         )
     )

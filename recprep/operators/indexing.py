@@ -40,7 +40,8 @@ def index_ids(
     index_col = index_col or f"{col}_index"
     spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
+        partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(col).asc_nulls_first()]
     ranged = (
         df.repartitionByRange(partitions, *order)

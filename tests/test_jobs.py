@@ -99,3 +99,13 @@ def test_missing_column_is_named(spark):
     df = spark.createDataFrame([("1", "a")], "customer_id string, product_id string")
     with pytest.raises(ValueError, match="star_rating"):
         domain_reviews(df, "Books")
+
+
+def test_incomplete_stage_is_rebuilt(spark, out):
+    where = tables_dir("sf0.1")
+    first = _counts(jobs.training_data_job(spark, where, out_dir=out))
+    marker = os.path.join(out, "positive_negative_reviews", "_SUCCESS")
+    # Simulate a stop before the stage was committed: its marker is missing.
+    os.remove(marker)
+    assert _counts(jobs.training_data_job(spark, where, out_dir=out)) == first
+    assert os.path.exists(marker)

@@ -188,7 +188,8 @@ UNION ALL SELECT 'dataset_bin_split', t FROM triples
 
 def _cohort_frames(pairs: DataFrame, source: str, target: str, minimum: int, maximum: int):
     qualified = cohort.qualifying_users(pairs, source, target, (minimum, maximum), (minimum, maximum))
-    held = cohort.cohort_reviews(pairs, qualified)
+    # Saved once: the users, the dictionaries and every written dataset read it.
+    held = materialize(cohort.cohort_reviews(pairs, qualified))
     users, dictionary = number_users_and_items(qualified.select("customer_id"), held)
     return users, held, dictionary
 
@@ -247,7 +248,7 @@ def graph_edges_job(
     root = f"{_root(spark, 'graph_edges', out_dir, tables_dir)}/{_folder(source, target)}"
     pairs = positive_pairs(reviews(spark, tables_dir), [source, target])
     users, held, dictionary = _cohort_frames(pairs, source, target, minimum, maximum)
-    coded = held.join(users, "customer_id").join(dictionary, ["product_category", "product_id"])
+    coded = materialize(held.join(users, "customer_id").join(dictionary, ["product_category", "product_id"]))
     paths = {n: f"{root}/{n}" for n in ("product_edges", "customer_edges_source", "customer_edges_target", "customer_edges")}
     items = graph.co_held_pairs(coded, ["product_category"], "customer_id_index", "product_id_index")
     write_stage(items.withColumnRenamed("product_category", "domain"), paths["product_edges"], partition_by="domain")

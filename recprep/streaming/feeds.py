@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,7 +78,8 @@ def compact(spark: SparkSession, table: str, keys, schema=None) -> DataFrame:
     """Latest row per key across a changelog table (highest batch id wins)."""
     try:
         log = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException:
+        # No micro-batch has published anything yet.
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
@@ -280,7 +282,7 @@ def late_review_quarantine(spark: SparkSession, source: str, files_per_batch: in
     schema = "review_id string, product_category string, review_date date, ingested_at timestamp, days_late int"
     try:
         return spark.read.parquet(f"{root}/quarantine").drop(BATCH)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 

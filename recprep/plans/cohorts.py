@@ -9,11 +9,13 @@ from recprep.domains import BOOKS, MUSIC
 from recprep.operators import cohort as ops
 from recprep.operators.encoding import basket_dictionary, indexed_baskets as _indexed_baskets, user_bins as _user_bins
 from recprep.operators.indexing import index_ids
-from recprep.operators.interactions import restrict_to_popular
+from recprep.operators.interactions import positive_pairs, restrict_to_popular
 from recprep.plans.common import (
+    BOOK_BOUNDS,
     BOOK_MIN_USERS,
     COHORT_MAX,
     COHORT_MIN,
+    MUSIC_BOUNDS,
     MUSIC_MIN_USERS,
     POPULAR_BOOK_BOUNDS,
     POPULAR_MUSIC_BOUNDS,
@@ -180,3 +182,69 @@ def iterative_cohort_core(spark: SparkSession, tables_dir: str) -> DataFrame:
         POPULAR_BOOK_BOUNDS,
         POPULAR_MUSIC_BOUNDS,
     )
+
+
+def item_dictionary_drift(spark: SparkSession, tables_dir: str, snapshot_share: float = 0.9) -> DataFrame:
+    """How the basket item dictionary moves when the latest reviews arrive.
+
+    The earlier snapshot is every review that had arrived when
+    ``snapshot_share`` of the rows had (an exact quantile of
+    ``ingested_at``); the later one is the whole table.  Each item of either
+    dictionary gets its old and new index and a status: ``kept`` (same
+    index), ``moved`` (new index, so stored embeddings must be re-keyed),
+    ``added`` or ``removed``.
+    """
+    raw = reviews(spark, tables_dir)
+    arrived = F.unix_micros(F.col("ingested_at"))
+    cutoff = raw.select(arrived.alias("__t")).agg(
+        F.expr(f"percentile_disc({snapshot_share}) WITHIN GROUP (ORDER BY __t)").alias("t")
+    ).first()["t"]
+    earlier = raw.where(arrived <= F.lit(cutoff))
+
+    def dictionary(df):
+        baskets = ops.dense_baskets(positive_pairs(df, [BOOKS.category, MUSIC.category]), BOOKS, MUSIC, BOOK_BOUNDS, MUSIC_BOUNDS)
+        return basket_dictionary(baskets, [BOOKS, MUSIC])
+
+    old = dictionary(earlier).withColumnRenamed("product_id_index", "old_index")
+    new = dictionary(raw).withColumnRenamed("product_id_index", "new_index")
+    status = (
+        F.when(F.col("old_index").isNull(), F.lit("added"))
+        .when(F.col("new_index").isNull(), F.lit("removed"))
+        .when(F.col("old_index") == F.col("new_index"), F.lit("kept"))
+        .otherwise(F.lit("moved"))
+    )
+    return old.join(new, ["product_category", "product_id"], "full").select(
+        "product_category", "product_id", "old_index", "new_index", status.alias("status")
+    )
+
+
+ITEM_DICTIONARY_DRIFT_SQL = """
+WITH cut AS (SELECT quantile_disc(ingested_at, 0.9) AS t FROM reviews),
+snapshots AS (
+  SELECT 'old' AS snap, r.* FROM reviews r, cut WHERE r.ingested_at <= cut.t
+  UNION ALL SELECT 'new', * FROM reviews),
+positive_pairs AS (
+  SELECT DISTINCT snap, product_category, customer_id, product_id FROM snapshots
+  WHERE product_category IN ('Books', 'Music') AND star_rating > 3
+    AND customer_id IS NOT NULL AND product_id IS NOT NULL),
+grouped AS (
+  SELECT snap, customer_id,
+         list(product_id) FILTER (WHERE product_category = 'Books') AS book_ids,
+         list(product_id) FILTER (WHERE product_category = 'Music') AS music_ids
+  FROM positive_pairs GROUP BY snap, customer_id),
+baskets AS (
+  SELECT * FROM grouped WHERE len(book_ids) BETWEEN 12 AND 55 AND len(music_ids) BETWEEN 9 AND 33),
+items AS (
+  SELECT DISTINCT snap, 'Books' AS product_category, unnest(book_ids) AS product_id FROM baskets
+  UNION SELECT DISTINCT snap, 'Music', unnest(music_ids) FROM baskets),
+d AS (
+  SELECT snap, product_category, product_id,
+         (row_number() OVER (PARTITION BY snap, product_category ORDER BY product_id))::INT AS idx
+  FROM items)
+SELECT coalesce(o.product_category, n.product_category) AS product_category,
+       coalesce(o.product_id, n.product_id) AS product_id, o.idx AS old_index, n.idx AS new_index,
+       CASE WHEN o.idx IS NULL THEN 'added' WHEN n.idx IS NULL THEN 'removed'
+            WHEN o.idx = n.idx THEN 'kept' ELSE 'moved' END AS status
+FROM (SELECT * FROM d WHERE snap = 'old') o
+FULL JOIN (SELECT * FROM d WHERE snap = 'new') n USING (product_category, product_id)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recprep.domains import Domain
+from recprep.functions.broadcast import bounded_broadcast
 from recprep.functions.hashing import uniform_fold
 from recprep.operators.indexing import index_ids
 from recprep.sources.stages import materialize
@@ -85,6 +86,32 @@ def number_users_and_items(users: DataFrame, items: DataFrame) -> tuple[DataFram
     return user_index, dictionary
 
 
+def extend_dictionary(previous: DataFrame, items: DataFrame) -> DataFrame:
+    """Add unseen items to a saved dictionary without moving any existing index.
+
+    ``previous`` is ``product_category, product_id, product_id_index``;
+    ``items`` lists ``product_category, product_id`` (duplicates allowed).
+    Items already in ``previous`` keep their index, and items no longer
+    present keep theirs too (a slot is never reused); new items are
+    numbered after the category's current maximum, in ascending id text.
+    Embeddings keyed by index therefore stay valid across refreshes.
+    """
+    fresh = (
+        items.select("product_category", "product_id")
+        .distinct()
+        .join(previous.select("product_category", "product_id"), ["product_category", "product_id"], "left_anti")
+    )
+    numbered = item_dictionary(fresh).withColumnRenamed("product_id_index", "__local")
+    # One row per category: the current top index that new items start after.
+    tops = bounded_broadcast(previous.groupBy("product_category").agg(F.max("product_id_index").alias("__top")))
+    appended = numbered.join(tops, "product_category", "left").select(
+        "product_category",
+        "product_id",
+        (F.coalesce(F.col("__top"), F.lit(0)) + F.col("__local")).cast("int").alias("product_id_index"),
+    )
+    return previous.select("product_category", "product_id", "product_id_index").unionByName(appended)
+
+
 def basket_dictionary(baskets: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     """The item dictionary of the items held in ``baskets``."""
     return item_dictionary(basket_items(baskets, domains))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from recprep.domains import BOOKS, MUSIC
 from recprep.operators import cohort as ops
-from recprep.operators.encoding import basket_dictionary, indexed_baskets as _indexed_baskets, user_bins as _user_bins
+from recprep.operators.encoding import basket_dictionary, basket_items, extend_dictionary
+from recprep.operators.encoding import indexed_baskets as _indexed_baskets
+from recprep.operators.encoding import user_bins as _user_bins
 from recprep.operators.indexing import index_ids
 from recprep.operators.interactions import positive_pairs, restrict_to_popular
 from recprep.plans.common import (
@@ -184,6 +186,75 @@ def iterative_cohort_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _snapshots(spark: SparkSession, tables_dir: str, snapshot_share: float):
+    """The reviews that had arrived at the ``snapshot_share`` quantile of ``ingested_at``, and all reviews."""
+    raw = reviews(spark, tables_dir)
+    arrived = F.unix_micros(F.col("ingested_at"))
+    cutoff = raw.select(arrived.alias("__t")).agg(
+        F.expr(f"percentile_disc({snapshot_share}) WITHIN GROUP (ORDER BY __t)").alias("t")
+    ).first()["t"]
+    return raw.where(arrived <= F.lit(cutoff)), raw
+
+
+def _basket_dictionary_of(df: DataFrame) -> DataFrame:
+    baskets = ops.dense_baskets(positive_pairs(df, [BOOKS.category, MUSIC.category]), BOOKS, MUSIC, BOOK_BOUNDS, MUSIC_BOUNDS)
+    return basket_dictionary(baskets, [BOOKS, MUSIC])
+
+
+def stable_item_dictionary(spark: SparkSession, tables_dir: str, snapshot_share: float = 0.9) -> DataFrame:
+    """The basket item dictionary refreshed without moving any index.
+
+    The dictionary of the earlier arrival snapshot (see
+    :func:`item_dictionary_drift`) is extended with the items the whole
+    table adds, numbered after each category's maximum; ``new`` tells which
+    rows were appended.
+    """
+    earlier, _ = _snapshots(spark, tables_dir, snapshot_share)
+    previous = _basket_dictionary_of(earlier)
+    current = basket_items(books_music_baskets(spark, tables_dir), [BOOKS, MUSIC])
+    extended = extend_dictionary(previous, current)
+    known = previous.select("product_category", "product_id", F.lit(False).alias("__old"))
+    return extended.join(known, ["product_category", "product_id"], "left").select(
+        "product_category", "product_id", "product_id_index", F.col("__old").isNull().alias("new")
+    )
+
+
+STABLE_ITEM_DICTIONARY_SQL = """
+WITH cut AS (SELECT quantile_disc(ingested_at, 0.9) AS t FROM reviews),
+snapshots AS (
+  SELECT 'old' AS snap, r.* FROM reviews r, cut WHERE r.ingested_at <= cut.t
+  UNION ALL SELECT 'new', * FROM reviews),
+positive_pairs AS (
+  SELECT DISTINCT snap, product_category, customer_id, product_id FROM snapshots
+  WHERE product_category IN ('Books', 'Music') AND star_rating > 3
+    AND customer_id IS NOT NULL AND product_id IS NOT NULL),
+grouped AS (
+  SELECT snap, customer_id,
+         list(product_id) FILTER (WHERE product_category = 'Books') AS book_ids,
+         list(product_id) FILTER (WHERE product_category = 'Music') AS music_ids
+  FROM positive_pairs GROUP BY snap, customer_id),
+baskets AS (
+  SELECT * FROM grouped WHERE len(book_ids) BETWEEN 12 AND 55 AND len(music_ids) BETWEEN 9 AND 33),
+items AS (
+  SELECT DISTINCT snap, 'Books' AS product_category, unnest(book_ids) AS product_id FROM baskets
+  UNION SELECT DISTINCT snap, 'Music', unnest(music_ids) FROM baskets),
+old AS (
+  SELECT product_category, product_id,
+         (row_number() OVER (PARTITION BY product_category ORDER BY product_id))::INT AS idx
+  FROM items WHERE snap = 'old'),
+tops AS (SELECT product_category, max(idx) AS top FROM old GROUP BY product_category),
+fresh AS (
+  SELECT product_category, product_id FROM items WHERE snap = 'new'
+  EXCEPT SELECT product_category, product_id FROM old)
+SELECT product_category, product_id, idx AS product_id_index, false AS new FROM old
+UNION ALL
+SELECT f.product_category, f.product_id,
+       (coalesce(t.top, 0) + row_number() OVER (PARTITION BY f.product_category ORDER BY f.product_id))::INT,
+       true
+FROM fresh f LEFT JOIN tops t USING (product_category)
+"""
+
+
 def item_dictionary_drift(spark: SparkSession, tables_dir: str, snapshot_share: float = 0.9) -> DataFrame:
     """How the basket item dictionary moves when the latest reviews arrive.
 
@@ -194,19 +265,9 @@ def item_dictionary_drift(spark: SparkSession, tables_dir: str, snapshot_share:
     index), ``moved`` (new index, so stored embeddings must be re-keyed),
     ``added`` or ``removed``.
     """
-    raw = reviews(spark, tables_dir)
-    arrived = F.unix_micros(F.col("ingested_at"))
-    cutoff = raw.select(arrived.alias("__t")).agg(
-        F.expr(f"percentile_disc({snapshot_share}) WITHIN GROUP (ORDER BY __t)").alias("t")
-    ).first()["t"]
-    earlier = raw.where(arrived <= F.lit(cutoff))
-
-    def dictionary(df):
-        baskets = ops.dense_baskets(positive_pairs(df, [BOOKS.category, MUSIC.category]), BOOKS, MUSIC, BOOK_BOUNDS, MUSIC_BOUNDS)
-        return basket_dictionary(baskets, [BOOKS, MUSIC])
-
-    old = dictionary(earlier).withColumnRenamed("product_id_index", "old_index")
-    new = dictionary(raw).withColumnRenamed("product_id_index", "new_index")
+    earlier, everything = _snapshots(spark, tables_dir, snapshot_share)
+    old = _basket_dictionary_of(earlier).withColumnRenamed("product_id_index", "old_index")
+    new = _basket_dictionary_of(everything).withColumnRenamed("product_id_index", "new_index")
     status = (
         F.when(F.col("old_index").isNull(), F.lit("added"))
         .when(F.col("new_index").isNull(), F.lit("removed"))

@@ -119,3 +119,26 @@ def test_empty_baskets_stats(spark):
     assert described == {"books_count": (0, None, None, None, None)}
     dens = stats.matrix_density(empty, [BOOKS, MUSIC]).collect()
     assert all(r.density is None and r.users == 0 for r in dens)
+
+
+def test_extend_dictionary_keeps_old_indexes(spark):
+    from recprep.operators.encoding import extend_dictionary
+
+    previous = spark.createDataFrame(
+        [("books", "b2", 1), ("books", "b5", 2), ("music", "m1", 1)],
+        "product_category string, product_id string, product_id_index int",
+    )
+    # b5 is gone, b1 and b9 are new (b1 sorts before every old id), music gains m0.
+    items = spark.createDataFrame(
+        [("books", "b2"), ("books", "b1"), ("books", "b9"), ("books", "b9"), ("music", "m0"), ("music", "m1")],
+        "product_category string, product_id string",
+    )
+    got = {(r.product_category, r.product_id): r.product_id_index for r in extend_dictionary(previous, items).collect()}
+    assert got == {
+        ("books", "b2"): 1,
+        ("books", "b5"): 2,
+        ("books", "b1"): 3,
+        ("books", "b9"): 4,
+        ("music", "m1"): 1,
+        ("music", "m0"): 2,
+    }

@@ -22,6 +22,7 @@ CASES = {
     "customer_index": (cohorts.customer_index, cohorts.CUSTOMER_INDEX_SQL),
     "item_dictionary": (cohorts.item_dictionary, cohorts.ITEM_DICTIONARY_SQL),
     "item_dictionary_drift": (cohorts.item_dictionary_drift, cohorts.ITEM_DICTIONARY_DRIFT_SQL),
+    "stable_item_dictionary": (cohorts.stable_item_dictionary, cohorts.STABLE_ITEM_DICTIONARY_SQL),
     "indexed_baskets": (cohorts.indexed_baskets, cohorts.INDEXED_BASKETS_SQL),
     "user_bins": (cohorts.user_bins, cohorts.USER_BINS_SQL),
     "raw_item_graph": (graphs.raw_item_graph, graphs.RAW_ITEM_GRAPH_SQL),

@@ -14,9 +14,9 @@ from recprep.plans import training
 from tests.conftest import tables_dir
 
 
-@pytest.fixture(scope="module")
-def sampled(spark):
-    return training.sampled(spark, tables_dir("sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sampled(spark, request):
+    return training.sampled(spark, tables_dir(request.param))
 
 
 def test_negatives_are_valid(sampled):
@@ -33,8 +33,8 @@ def test_negatives_are_valid(sampled):
             assert all(1 <= x <= n for x in neg)
 
 
-def test_negatives_are_reproducible(spark, sampled):
-    _, samples = sampled
+def test_negatives_are_reproducible(spark):
+    _, samples = training.sampled(spark, tables_dir("sf0.01"))
     first = {r.customer_id: list(r.negative_books) for r in samples.collect()}
     again = {r.customer_id: list(r.negative_books) for r in training.sampled(spark, tables_dir("sf0.01"))[1].repartition(3).collect()}
     assert first == again

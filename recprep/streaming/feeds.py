@@ -59,19 +59,23 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return work_dir(spark, "streams", f"{name}-{tag}")
 
 
-def publish_changes(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Start an update-mode query that writes each batch's changed rows to ``table/batch_id=<n>``."""
+def publish_changes(
+    df: DataFrame, table: str, checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start an update-mode query that writes each batch's changed rows to ``table/batch_id=<n>``.
+
+    By default the query processes what is available and stops; with
+    ``processing_time`` (for example ``"1 minute"``) it keeps running and
+    publishes on that schedule.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
-    return (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
 
 
 def compact(spark: SparkSession, table: str, keys, schema=None) -> DataFrame:

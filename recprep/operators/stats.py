@@ -162,10 +162,6 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _column_stats(df, columns)
 
 
-def _describe_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _column_stats(df, columns)
-
-
 def summary_columns(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = QUARTILES) -> DataFrame:
     """Describe plus exact quartiles (``percentile_disc``) per column, in one aggregation."""
     return _column_stats(df, columns, quantiles)

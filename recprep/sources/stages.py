@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +52,6 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
     return work_dir(spark, "jobs", f"{name}-{tag}")
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint directory."""
-    return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df``: computed once, written to the shared folder."""
     checkpoint_root(df.sparkSession)

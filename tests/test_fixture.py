@@ -115,7 +115,7 @@ def test_user_edges(reviews):
 def test_empty_baskets_stats(spark):
     empty = spark.createDataFrame([], "customer_id string, book_ids array<string>, music_ids array<string>, books_count int, music_count int")
     assert tuple(stats.corpus_stats(empty, BOOKS, MUSIC).first()) == (0, None, None, 0, 0)
-    described = {r.column_name: tuple(r)[1:] for r in stats._describe_all(empty, ["books_count"]).collect()}
+    described = {r.column_name: tuple(r)[1:] for r in stats.describe_columns(empty, ["books_count"]).collect()}
     assert described == {"books_count": (0, None, None, None, None)}
     dens = stats.matrix_density(empty, [BOOKS, MUSIC]).collect()
     assert all(r.density is None and r.users == 0 for r in dens)

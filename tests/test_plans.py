@@ -28,6 +28,10 @@ QUERIES = [
     profiles.catalog_coverage,
     pairs.all_pairs_baskets,
     pairs.pair_cohort_stats,
+    pairs.pair_training_triples,
+    cohorts.item_dictionary_drift,
+    cohorts.stable_item_dictionary,
+    training.negative_collision_rate,
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas")

@@ -109,3 +109,17 @@ def test_incomplete_stage_is_rebuilt(spark, out):
     os.remove(marker)
     assert _counts(jobs.training_data_job(spark, where, out_dir=out)) == first
     assert os.path.exists(marker)
+
+
+def test_pair_folders_and_partitioned_edges(spark, out):
+    where = tables_dir("sf0.01")
+    jobs.cross_domain_cohort_job(spark, where, out_dir=out)
+    folder = os.path.join(out, "source=Books", "target=Music")
+    assert sorted(os.listdir(folder)) == sorted(
+        ["common_customer_ids", "source_reviews", "target_reviews", "source_product_ids", "target_product_ids"]
+    )
+    edges_out = os.path.join(out, "edges")
+    report = _counts(jobs.graph_edges_job(spark, where, out_dir=edges_out))
+    product_edges = os.path.join(edges_out, "source=Books", "target=Music", "product_edges")
+    assert {d for d in os.listdir(product_edges) if d.startswith("domain=")} == {"domain=Books", "domain=Music"}
+    assert report["customer_edges"] <= report["customer_edges_source"] + report["customer_edges_target"]

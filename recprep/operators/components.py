@@ -1,18 +1,16 @@
-"""Connected components by min-label propagation with pointer jumping.
-
-Every node starts with its own id as label.  Each round (1) hooks: a node
-takes the smallest label among itself and its neighbours, then (2) jumps:
-a node takes the label of its label.  Labels only decrease and always name
-a node of the same component, so at the fixed point every node carries the
-smallest id of its component.  Jumping makes long chains collapse in a
-logarithmic number of rounds instead of one round per hop.  Because labels
-only decrease, a round changed nothing exactly when the sum of labels did
-not change, which is one aggregate over the saved labels.
-
-Each round's labels are saved to the checkpoint folder, cutting lineage and
-bounding the work lost with an executor to one round.  All steps are
-grouped aggregates and joins keyed by node; hubs are handled by partial
-aggregation of ``min``.
+"""Connected components by alternating star contraction.
+
+The edge list itself is rewritten until it consists of stars.  Each round
+runs two steps, both a grouped minimum and a join: every node first hangs its
+larger neighbours on the smallest node it knows, then hangs its smaller
+neighbours and itself on the smallest of them.  Both steps keep nodes
+connected exactly as before and pull long paths together, so the number of
+rounds follows the logarithm of the graph's diameter.  The loop ends when a
+round leaves the edges as they were; there is no limit on rounds.
+
+Each round's edges are saved to the shared checkpoint folder, cutting lineage
+and bounding the work lost with an executor to one round.  Hubs are handled
+by partial aggregation of ``min`` and by skew-aware joins.
 """
 
 from __future__ import annotations
@@ -30,38 +28,48 @@ SIDE_BIT = 1 << ID_BITS
 GROUP_SHIFT = ID_BITS + 1
 
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+def _content(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of an edge list, to tell whether a round changed it."""
+    hashed = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), hashed).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on the smallest node of its closed neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    larger = both.where(F.col("dst") > F.col("src")).join(low, "src")
+    return larger.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them (``src > dst`` holds)."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    others = edges.join(low, "src").where(F.col("dst") != F.col("low"))
+    moved = others.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id in each node's component.
 
     ``nodes`` has a ``node`` column (bigint-compatible); ``edges`` has
     ``src, dst`` and is treated as undirected.  Isolated nodes are their own
     component.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = materialize(undirected.where(F.col("src") != F.col("dst")).distinct())
-    labels = nodes.select(F.col("node").cast("bigint").alias("node")).distinct().withColumn("label", F.col("node"))
-    previous = None
-    for _ in range(max_rounds):
-        # Hook: smallest label over the closed neighbourhood.
-        offered = undirected.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Jump: adopt the label of the current label.
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("__grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__grand"), F.col("label"))).alias("label")
-        )
-        labels = materialize(jumped)
-        total = _label_sum(labels)
-        if total == previous:
-            return labels.withColumnRenamed("label", "component")
-        previous = total
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    larger, smaller = F.greatest("src", "dst").cast("bigint"), F.least("src", "dst").cast("bigint")
+    proper = edges.where(F.col("src") != F.col("dst"))
+    stars = materialize(proper.select(larger.alias("src"), smaller.alias("dst")).distinct())
+    before = _content(stars)
+    while before[0]:
+        stars = materialize(_small_star(_large_star(stars)))
+        after = _content(stars)
+        if after == before:
+            break
+        before = after
+    nodes = nodes.select(F.col("node").cast("bigint").alias("node")).distinct()
+    centres = stars.select(F.col("src").alias("node"), F.col("dst").alias("centre"))
+    return nodes.join(centres, "node", "left").select("node", F.coalesce("centre", "node").alias("component"))
 
 
 def bipartite_components(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         configured = tempfile.mkdtemp(prefix="recprep-checkpoint-")
     sc.setCheckpointDir(configured)
@@ -53,9 +54,14 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df``: computed once, written to the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once, saved as Parquet in the shared checkpoint folder and read back.
+
+    Later plans start from the files, so a lost executor costs no more than
+    its own tasks, and each plan reads only the columns it uses.
+    """
+    path = work_dir(df.sparkSession, f"rows-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_stage(df: DataFrame, path: str, files: int | None = None, partition_by=None) -> None:

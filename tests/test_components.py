@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from recprep.operators import components
 from recprep.operators.components import connected_components
 from recprep.plans import graphs
 from tests.conftest import tables_dir
@@ -35,6 +36,20 @@ def test_chain_and_isolated(spark):
     assert {r.node: r.component for r in got.collect()} == union_find(nodes, edges)
 
 
+def test_long_path_with_interleaved_ids_takes_few_rounds(spark, monkeypatch):
+    order = list(range(1, 1001, 2)) + list(range(1000, 0, -2))
+    edges = list(zip(order, order[1:], strict=False))
+    saves = []
+    save = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df: saves.append(1) or save(df))
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in order], "node long"),
+        spark.createDataFrame(edges, "src long, dst long"),
+    )
+    assert {r.node: r.component for r in got.collect()} == dict.fromkeys(order, 1)
+    assert len(saves) - 1 < 20
+
+
 def test_item_graph_components(spark):
     where = tables_dir("sf0.01")
     comps = graphs.item_graph_components(spark, where)

@@ -11,9 +11,10 @@ sets.
 
 Groups of copies are never expanded into all pairs.  Documents with equal sets
 are one class from the start.  In each band the members are first compared
-with one leader, the smallest id.  The links found join most members into
-components, and only pairs of different components that still share a band
-are compared after that, so no link that could join two groups is lost.
+with one leader, the document that shares most
+bands with others.  The links found join most members into components, and
+only pairs of different components that still share a band are compared after
+that, so no link that could join two groups is lost.
 """
 
 from __future__ import annotations
@@ -143,8 +144,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     firsts = materialize(members.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     unique = described.join(firsts.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
     banded = unique.select("doc_id", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    buckets = materialize(banded.join(shared.select("band", "a"), "band").withColumnRenamed("doc_id", "b"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = materialize(banded.join(shared, "band"))
+    # The text that others were copied from agrees with most of them, so it leads its bands.
+    weight = met.groupBy("doc_id").agg(F.sum("members").alias("weight"))
+    leader = F.max(F.struct("weight", (-F.col("doc_id")).alias("id")))
+    leaders = met.join(weight, "doc_id").groupBy("band").agg(leader.alias("leader"))
+    leaders = leaders.select("band", (-F.col("leader.id")).alias("leader"))
+    buckets = materialize(met.join(leaders, "band").select("band", F.col("doc_id").alias("b"), "leader"))
     signed = unique.select("doc_id", "bits")
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -152,7 +159,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         both = both.join(signed.select(F.col("doc_id").alias("b"), F.col("bits").alias("right")), "b")
         return materialize(both.where(estimate(F.col("left"), F.col("right")) >= percent / 100 - MARGIN).select("a", "b"))
 
-    with_leader = likely(buckets.where("a < b").select("a", "b").distinct())
+    led = buckets.where("b != leader").select(F.least("b", "leader").alias("a"), F.greatest("b", "leader").alias("b"))
+    with_leader = likely(led.distinct())
     links = materialize(_confirmed(with_leader, texts, words, percent))
     nodes = buckets.select(F.col("b").alias("node"))
     joined = materialize(connected_components(nodes, links))

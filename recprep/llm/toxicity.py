@@ -78,6 +78,10 @@ def _logit(model: Model, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(model.weights[buckets].astype(np.float64), first) + model.bias
 
 
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logit))
+
+
 def fit(texts: list[str], labels: np.ndarray) -> Model:
     """Fit word weights to document labels by stochastic gradient descent on the noisy-or likelihood.
 
@@ -130,7 +134,7 @@ def score_column(model: Model, column: pa.Array) -> np.ndarray:
     out = np.zeros(len(column))
     for block in _blocks(column):
         buckets, first, _, rows = sentences(block)
-        p = 1 / (1 + np.exp(-np.clip(_logit(model, buckets, first), -700, 30)))
+        p = _chance(_logit(model, buckets, first))
         out[block.first : block.first + len(block.counts)] = -np.expm1(
             np.bincount(rows, np.log1p(-np.minimum(p, 1 - 1e-12)), len(block.counts))
         )
@@ -142,7 +146,7 @@ def offending_sentences(model: Model, text: str | None, least: float = 0.5) -> l
     out = []
     for block in _blocks(pa.array([text], pa.string())):
         buckets, at, first, _ = sentences(block)
-        p = 1 / (1 + np.exp(-np.clip(_logit(model, buckets, at), -700, 30)))
+        p = _chance(_logit(model, buckets, at))
         last = np.append(first[1:], len(block.starts)) - 1
         out += [
             (block.data[block.starts[a] : block.ends[b]].tobytes().decode("utf-8", "replace"), float(x))

@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on whole shingle sets.
 
 A document is the set of its shingles, runs of a few words in lower case.
-For each of 300 hash functions the smallest hash over the set is found.  Six
+For each of 512 hash functions the smallest hash over the set is found.  Eight
 minima at a time form a band; documents that agree in a band are candidates.
 Of every minimum only two bits are kept, packed into a signature, and the
 similarity of a candidate pair is estimated from the number of equal bit
@@ -31,11 +31,12 @@ from recprep.llm.words import blocks, mix, ngrams
 from recprep.operators.components import connected_components
 from recprep.sources.stages import materialize
 
-BANDS = 50
-ROWS = 6
+BANDS = 64
+ROWS = 8
 BITS = 2
-PLANE = 5  # 64-bit integers that hold one bit of each minimum
-MARGIN = 0.17  # six standard errors of the estimate at the threshold
+PLANE = 8  # 64-bit integers that hold one bit of each minimum
+MARGIN = 0.11  # five standard errors of the estimate at the threshold
+BLOCK = 1024
 
 
 @lru_cache(maxsize=1)
@@ -96,6 +97,48 @@ def estimate(left: Column, right: Column) -> Column:
     return (1 - differing / F.lit(float(BANDS * ROWS)) - chance) / (1 - chance)
 
 
+def _across(placed: DataFrame, least: float) -> DataFrame:
+    """``a, b``: pairs of different components in a band whose estimated similarity is at least ``least``.
+
+    ``placed`` has ``band, b, component, bits``.  Signatures are compared
+    inside the tasks, so that only likely pairs become rows.  Bands with many
+    members are cut into blocks, and every pair of blocks is a group of its own;
+    small bands share groups.
+    """
+    sizes = placed.groupBy("band").count()
+    blocks = F.ceil(F.col("count") / BLOCK)
+    parts = placed.join(sizes.select("band", blocks.alias("blocks")), "band")
+    parts = parts.withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")))
+    parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    width = 4 * placed.sparkSession.sparkContext.defaultParallelism
+    group = F.when(F.col("blocks") > 1, F.col("band")).otherwise(F.pmod("band", F.lit(max(width, 256))))
+    parts = parts.select(
+        "band", "b", "component", "bits", "own", group.alias("group"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        band, node, component, own = (table[c].to_numpy() for c in ("band", "b", "component", "own"))
+        bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        two_blocks = table["low"][0].as_py() != table["high"][0].as_py()
+        most = int((1 - least) * (1 - 2.0**-BITS) * BANDS * ROWS)
+        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in np.split(np.arange(len(node)), np.flatnonzero(band[1:] != band[:-1]) + 1):
+            differing = np.zeros((len(at), len(at)), np.uint16)
+            for k in range(PLANE):
+                low, high = bits[at, k], bits[at, k + PLANE]
+                differing += np.bitwise_count((low[:, None] ^ low) | (high[:, None] ^ high))
+            likely = (differing <= most) & (component[at][:, None] != component[at]) & (node[at][:, None] < node[at])
+            if two_blocks:
+                likely &= own[at][:, None] != own[at]
+            i, j = np.nonzero(likely)
+            first.append(node[at[i]])
+            second.append(node[at[j]])
+        return pa.table({"a": np.concatenate(first), "b": np.concatenate(second)})
+
+    return parts.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose shingle sets reach the similarity, compared on whole texts."""
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
@@ -168,9 +211,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = buckets.join(joined.withColumnRenamed("node", "b"), "b").select("band", "b", "component")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = materialize(placed.join(open_bands.select("band"), "band", "left_semi"))
-    left = placed.select("band", F.col("b").alias("a"), F.col("component").alias("other"))
-    across = left.join(placed, "band").where("a < b and other != component").select("a", "b").distinct()
-    across = likely(across.join(with_leader, ["a", "b"], "left_anti"))
+    placed = placed.join(signed.withColumnRenamed("doc_id", "b"), "b")
+    across = materialize(_across(placed, percent / 100 - MARGIN).join(with_leader, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         more = materialize(_confirmed(across, texts, words, percent))
         joined = connected_components(nodes, links.unionByName(more))

@@ -96,7 +96,8 @@ def fit(texts: list[str], labels: np.ndarray) -> Model:
     bags = []
     for text in texts:
         parts = [sentences(b)[:2] for b in _blocks(pa.array([text]))]
-        bags.append(parts[0] if parts else (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+        none = np.zeros(0, np.int32)
+        bags.append(tuple(x.astype(np.int32) for x in parts[0]) if parts else (none, none))
     seen = np.bincount(np.concatenate([np.unique(b[0]) for b in bags]), minlength=BUCKETS)
     frequent = seen >= min(MIN_DOCUMENTS, len(bags) // 10)
     past, past_bias = np.full(BUCKETS, 1e-3), 1e-3

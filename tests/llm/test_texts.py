@@ -96,8 +96,9 @@ def shingles(text, k):
     return {tuple(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
 
 
-@pytest.mark.parametrize("words", [4, 5])
-def test_near_duplicates(docs, rows, words):
+@pytest.mark.parametrize(("words", "block"), [(4, 1024), (5, 2)])
+def test_near_duplicates(docs, rows, words, block, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     sets = {i: shingles(t, words) for i, t, *_ in rows}
     groups = Union(sets)
     for a in sets:

@@ -100,8 +100,9 @@ def estimate(left: Column, right: Column) -> Column:
 def _across(placed: DataFrame, least: float) -> DataFrame:
     """``a, b``: pairs of different components in a band whose estimated similarity is at least ``least``.
 
-    ``placed`` has ``band, b, component, bits``.  Signatures are compared
-    inside the tasks, so that only likely pairs become rows.  Bands with many
+    ``placed`` has ``band, b, component, bits, bands``.  Signatures are compared
+    inside the tasks, so that only likely pairs become rows, each in the first
+    band that its documents share.  Bands with many
     members are cut into blocks, and every pair of blocks is a group of its own;
     small bands share groups.
     """
@@ -113,13 +114,22 @@ def _across(placed: DataFrame, least: float) -> DataFrame:
     width = 4 * placed.sparkSession.sparkContext.defaultParallelism
     group = F.when(F.col("blocks") > 1, F.col("band")).otherwise(F.pmod("band", F.lit(max(width, 256))))
     parts = parts.select(
-        "band", "b", "component", "bits", "own", group.alias("group"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        "band",
+        "b",
+        "component",
+        "bits",
+        "bands",
+        "own",
+        group.alias("group"),
+        F.least("own", "other").alias("low"),
+        F.greatest("own", "other").alias("high"),
     )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("band")
         band, node, component, own = (table[c].to_numpy() for c in ("band", "b", "component", "own"))
         bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         two_blocks = table["low"][0].as_py() != table["high"][0].as_py()
         most = int((1 - least) * (1 - 2.0**-BITS) * BANDS * ROWS)
         first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -131,12 +141,14 @@ def _across(placed: DataFrame, least: float) -> DataFrame:
             likely = (differing <= most) & (component[at][:, None] != component[at]) & (node[at][:, None] < node[at])
             if two_blocks:
                 likely &= own[at][:, None] != own[at]
-            i, j = np.nonzero(likely)
-            first.append(node[at[i]])
-            second.append(node[at[j]])
+            for i, j in zip(*(np.array_split(at[x], len(x) // 20_000 + 1) for x in np.nonzero(likely)), strict=True):
+                met = (keys[i] == keys[j]).argmax(1)
+                new = keys[i, met] == band[at[0]]
+                first.append(node[i[new]])
+                second.append(node[j[new]])
         return pa.table({"a": np.concatenate(first), "b": np.concatenate(second)})
 
-    return parts.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return parts.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -211,7 +223,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = buckets.join(joined.withColumnRenamed("node", "b"), "b").select("band", "b", "component")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = materialize(placed.join(open_bands.select("band"), "band", "left_semi"))
-    placed = placed.join(signed.withColumnRenamed("doc_id", "b"), "b")
+    placed = placed.join(unique.select(F.col("doc_id").alias("b"), "bits", "bands"), "b")
     across = materialize(_across(placed, percent / 100 - MARGIN).join(with_leader, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         more = materialize(_confirmed(across, texts, words, percent))

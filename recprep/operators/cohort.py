@@ -109,11 +109,10 @@ def iterative_core(
     target_min_users: int,
     source_bounds: Bounds,
     target_bounds: Bounds,
-    max_rounds: int = 50,
 ) -> DataFrame:
     """Alternate the popularity filter and the basket bounds until neither drops anything.
 
-    Each round drops items with fewer remaining users than their domain's
+    The loop ends by itself, as every round but the last drops rows.  Each round drops items with fewer remaining users than their domain's
     threshold, then users whose remaining item counts leave the bounds (or
     are 0 in a domain).  Every round is saved to the checkpoint folder, so
     lineage stays short and a lost executor costs one round.  Returns dense
@@ -124,7 +123,7 @@ def iterative_core(
     cat = F.col("product_category")
     current = materialize(pairs.where(cat.isin(source.category, target.category)))
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         threshold = F.when(cat == F.lit(source.category), F.lit(source_min_users)).otherwise(
             F.lit(target_min_users)
         )
@@ -138,6 +137,4 @@ def iterative_core(
         if new_size == size:
             break
         size = new_size
-    else:
-        raise RuntimeError(f"cohort core did not converge in {max_rounds} rounds")
     return dense_baskets(current, source, target, (0, 1 << 30), (0, 1 << 30))

@@ -347,9 +347,6 @@ EXPORT_OUTPUTS = (
     "customer_edges",
 )
 
-# Settings rows above which the per-pair export refuses to loop on the driver.
-MAX_PAIRS = 10_000
-
 
 def domain_pair_export_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, pair_ids=None
@@ -366,9 +363,9 @@ def domain_pair_export_job(
     settings = domain_pairs(spark, tables_dir)
     if pair_ids is not None:
         settings = settings.where(F.col("pair_id").isin(list(pair_ids)))
-    if settings.limit(MAX_PAIRS + 1).count() > MAX_PAIRS:
-        raise ValueError(f"more than {MAX_PAIRS} configured pairs")
     selected = [r.pair_id for r in settings.select("pair_id").orderBy("pair_id").collect()]
+    if not selected:
+        return spark.createDataFrame([], "pair_id bigint, output string, rows bigint")
     frames = pair_frames(reviews(spark, tables_dir), settings)
     reports = []
     for pair_id in selected:

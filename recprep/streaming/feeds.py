@@ -231,11 +231,11 @@ DAY_SECONDS = 24 * 3600
 def is_late(seconds: int = LATE_AFTER_SECONDS) -> Column:
     """Arrived more than ``seconds`` after UTC midnight of the day written.
 
-    Computed on epoch seconds and epoch days, so the session time zone does
+    Computed on epoch microseconds and epoch days, so the session time zone does
     not move the boundary.
     """
     written = F.unix_date(F.col("review_date")).cast("bigint") * DAY_SECONDS
-    return F.unix_seconds(F.col("ingested_at")) > written + F.lit(seconds)
+    return F.unix_micros(F.col("ingested_at")) > (written + F.lit(seconds)) * 1_000_000
 
 
 def days_late() -> Column:
@@ -322,7 +322,8 @@ def arrival_counts_by_day(
     last = closed.agg(F.max("window_start")).first()[0]
     rows = spark.read.parquet(source)
     if last is not None:
-        rows = rows.where(F.col("ingested_at") >= F.lit(last) + F.expr("INTERVAL 1 DAY"))
+        # A day has 86,400 seconds here, whatever the clocks of the session's time zone do.
+        rows = rows.where(F.col("ingested_at") >= F.lit(last) + F.expr("INTERVAL 86400 SECOND"))
     tail = (
         rows.groupBy("product_category", F.window("ingested_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late_rows"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recprep.functions.sketches import distinct_estimate
+
 POSITIVE_THRESHOLD = 3
 
 
@@ -82,7 +84,7 @@ def popular_interactions(pairs: DataFrame, min_users: int) -> DataFrame:
 
 
 def popular_interactions_approx(pairs: DataFrame, min_users: int, rsd: float = 0.01) -> DataFrame:
-    """As :func:`popular_interactions`, thresholding a HyperLogLog++ estimate of ``users``.
+    """As :func:`popular_interactions`, thresholding a HyperLogLog estimate of ``users``.
 
     ``rsd`` is the relative standard deviation of the estimate.  The
     estimate is a grouped aggregate (sketches merge map-side), not a window,
@@ -91,7 +93,7 @@ def popular_interactions_approx(pairs: DataFrame, min_users: int, rsd: float = 0
     pairs = pairs.where(F.col("product_id").isNotNull())
     estimates = (
         pairs.groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("users"))
+        .agg(distinct_estimate("customer_id", rsd).cast("double").alias("users"))
         .where(F.col("users") >= F.lit(float(min_users)))
     )
     return pairs.join(estimates, "product_id").select("customer_id", "product_id", "users")

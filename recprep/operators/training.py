@@ -18,6 +18,20 @@ SPLITS = 10
 FOLDS = 10
 
 
+def _positives(samples: DataFrame, domain: Domain, seed: int, splits: int, keep=(), group_cols=()) -> DataFrame:
+    """One row per user and positive with its ``split`` and the user's ``__negatives``."""
+    return samples.select(
+        *group_cols,
+        F.col("customer_id_index").alias("user"),
+        "bin",
+        F.explode(domain.indexes).alias("positive"),
+        F.col(domain.negatives).alias("__negatives"),
+        *keep,
+    ).withColumn(
+        "split", uniform_fold(seed, "split", splits, *[F.col(g) for g in group_cols], F.col("user"), F.col("positive"))
+    )
+
+
 def training_triples(
     samples: DataFrame,
     domain: Domain,
@@ -34,18 +48,7 @@ def training_triples(
     named in ``keep`` are carried along unexploded; ``group_cols`` (such as
     a pair id) lead the output and key the split draw.
     """
-    user = F.col("customer_id_index")
-    per_positive = samples.select(
-        *group_cols,
-        user.alias("user"),
-        "bin",
-        F.explode(domain.indexes).alias("positive"),
-        F.col(domain.negatives).alias("__negatives"),
-        *keep,
-    ).withColumn(
-        "split", uniform_fold(seed, "split", splits, *[F.col(g) for g in group_cols], F.col("user"), F.col("positive"))
-    )
-    return per_positive.select(
+    return _positives(samples, domain, seed, splits, keep, group_cols).select(
         *group_cols,
         "user",
         "bin",
@@ -83,25 +86,24 @@ def row_folds(rows: DataFrame, seed: int = SEED, folds: int = FOLDS) -> DataFram
     )
 
 
-def fold_balance(indexed: DataFrame, triples: DataFrame, folds: int = SPLITS) -> DataFrame:
+def fold_balance(samples: DataFrame, domain: Domain, seed: int = SEED, folds: int = SPLITS) -> DataFrame:
     """``kind, fold, users, rows`` for kinds ``bin`` and ``split``; empty folds show zeros.
 
-    The fold frame (``folds`` rows per kind) is generated by Spark and left
-    joined, so it carries no data-sized work.
+    ``rows`` are the training triples of a fold.  They follow from the sizes
+    of the positives and negatives, so no triple is generated to count it.
+    ``users`` are users for bins and (user, positive) pairs for splits.
     """
-    spark = indexed.sparkSession
-    bin_users = indexed.groupBy(F.col("bin").alias("fold")).agg(F.count(F.lit(1)).alias("users"))
-    bin_rows = triples.groupBy(F.col("bin").alias("fold")).agg(F.count(F.lit(1)).alias("rows"))
-    split_stats = triples.groupBy(F.col("split").alias("fold")).agg(
-        F.count_distinct("user", "positive").alias("users"), F.count(F.lit(1)).alias("rows")
+    negatives = F.size(domain.negatives)
+    bins = samples.groupBy(F.col("bin").alias("fold")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum(F.size(domain.indexes).cast("bigint") * negatives).alias("rows")
     )
-    grid = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
-    bins = (
-        grid.join(bin_users, "fold", "left")
-        .join(bin_rows, "fold", "left")
-        .select(F.lit("bin").alias("kind"), "fold", "users", "rows")
+    per_positive = _positives(samples.where(negatives > 0), domain, seed, folds)
+    splits = per_positive.groupBy(F.col("split").alias("fold")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum(F.size("__negatives")).alias("rows")
     )
-    splits = grid.join(split_stats, "fold", "left").select(F.lit("split").alias("kind"), "fold", "users", "rows")
+    grid = samples.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
+    bins = grid.join(bins, "fold", "left").select(F.lit("bin").alias("kind"), "fold", "users", "rows")
+    splits = grid.join(splits, "fold", "left").select(F.lit("split").alias("kind"), "fold", "users", "rows")
     return bins.unionByName(splits).select(
         "kind",
         "fold",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,14 @@ baskets AS (
   WHERE len(book_ids) BETWEEN 12 AND 55 AND len(music_ids) BETWEEN 9 AND 33)"""
 
 
-def dense_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dense_baskets(
+    spark: SparkSession,
+    tables_dir: str,
+    book_bounds: tuple[int, int] = BOOK_BOUNDS,
+    music_bounds: tuple[int, int] = MUSIC_BOUNDS,
+) -> DataFrame:
     """Users active in Books (12-55 items) and Music (9-33 items) with their sorted item sets."""
-    return books_music_baskets(spark, tables_dir)
+    return books_music_baskets(spark, tables_dir, book_bounds, music_bounds)
 
 
 DENSE_BASKETS_SQL = "WITH " + BASKETS_CTE + "\nSELECT * FROM baskets"
@@ -78,9 +85,16 @@ FROM grouped WHERE len(book_ids) BETWEEN 10 AND 55 AND len(music_ids) BETWEEN 10
 """
 
 
-def common_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users with 3 to 50 distinct positive items in both Books and Music, indexed from 1."""
-    return ops.common_users(books_music_pairs(spark, tables_dir), BOOKS.category, MUSIC.category, COHORT_MIN, COHORT_MAX)
+def common_users(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str = BOOKS.category,
+    target: str = MUSIC.category,
+    minimum: int = COHORT_MIN,
+    maximum: int = COHORT_MAX,
+) -> DataFrame:
+    """Users with ``minimum`` to ``maximum`` distinct positive items in both categories, indexed from 1."""
+    return ops.common_users(positive_pairs(reviews(spark, tables_dir), [source, target]), source, target, minimum, maximum)
 
 
 COMMON_USERS_CTE = PAIRS_CTE + """,
@@ -173,27 +187,30 @@ SELECT customer_id, (('0x' || substr(md5('1|bin|' || customer_id), 1, 15))::BIGI
 """
 
 
-def iterative_cohort_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+def iterative_cohort_core(
+    spark: SparkSession,
+    tables_dir: str,
+    min_users: tuple[int, int] = (BOOK_MIN_USERS, MUSIC_MIN_USERS),
+    book_bounds: tuple[int, int] = POPULAR_BOOK_BOUNDS,
+    music_bounds: tuple[int, int] = POPULAR_MUSIC_BOUNDS,
+) -> DataFrame:
     """Baskets after repeating the popularity filter and basket bounds to a fixed point."""
     return ops.iterative_core(
-        books_music_pairs(spark, tables_dir),
-        BOOKS,
-        MUSIC,
-        BOOK_MIN_USERS,
-        MUSIC_MIN_USERS,
-        POPULAR_BOOK_BOUNDS,
-        POPULAR_MUSIC_BOUNDS,
+        books_music_pairs(spark, tables_dir), BOOKS, MUSIC, min_users[0], min_users[1], book_bounds, music_bounds
     )
 
 
 def _snapshots(spark: SparkSession, tables_dir: str, snapshot_share: float):
-    """The reviews that had arrived at the ``snapshot_share`` quantile of ``ingested_at``, and all reviews."""
+    """The reviews up to the end of the UTC day by which ``snapshot_share`` of them had arrived, and all reviews."""
     raw = reviews(spark, tables_dir)
-    arrived = F.unix_micros(F.col("ingested_at"))
-    cutoff = raw.select(arrived.alias("__t")).agg(
-        F.expr(f"percentile_disc({snapshot_share}) WITHIN GROUP (ORDER BY __t)").alias("t")
-    ).first()["t"]
-    return raw.where(arrived <= F.lit(cutoff)), raw
+    day = F.floor(F.unix_seconds("ingested_at") / F.lit(86_400))
+    # One row per calendar day, however many reviews there are.
+    counts = raw.where("ingested_at is not null").groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    days = counts.orderBy("day").collect()
+    needed = snapshot_share * sum(r.n for r in days)
+    seen = accumulate(r.n for r in days)
+    last = next((r.day for r, n in zip(days, seen, strict=True) if n >= needed), None)
+    return raw.where(day <= F.lit(last)), raw
 
 
 def _basket_dictionary_of(df: DataFrame) -> DataFrame:
@@ -201,16 +218,22 @@ def _basket_dictionary_of(df: DataFrame) -> DataFrame:
     return basket_dictionary(baskets, [BOOKS, MUSIC])
 
 
-def stable_item_dictionary(spark: SparkSession, tables_dir: str, snapshot_share: float = 0.9) -> DataFrame:
+def stable_item_dictionary(
+    spark: SparkSession, tables_dir: str, snapshot_share: float = 0.9, saved: str | None = None
+) -> DataFrame:
     """The basket item dictionary refreshed without moving any index.
 
-    The dictionary of the earlier arrival snapshot (see
-    :func:`item_dictionary_drift`) is extended with the items the whole
-    table adds, numbered after each category's maximum; ``new`` tells which
-    rows were appended.
+    ``saved`` is the folder of the dictionary written last time.  It is
+    extended with the items that the table adds, numbered after each
+    category's maximum; ``new`` tells which rows were appended.  Save the
+    result to a new folder and pass that one next time.  The first time there
+    is no saved dictionary, and the one of the earlier arrival snapshot (see
+    :func:`item_dictionary_drift`) is extended.
     """
-    earlier, _ = _snapshots(spark, tables_dir, snapshot_share)
-    previous = _basket_dictionary_of(earlier)
+    if saved:
+        previous = spark.read.parquet(saved).select("product_category", "product_id", "product_id_index")
+    else:
+        previous = _basket_dictionary_of(_snapshots(spark, tables_dir, snapshot_share)[0])
     current = basket_items(books_music_baskets(spark, tables_dir), [BOOKS, MUSIC])
     extended = extend_dictionary(previous, current)
     known = previous.select("product_category", "product_id", F.lit(False).alias("__old"))
@@ -219,11 +242,19 @@ def stable_item_dictionary(spark: SparkSession, tables_dir: str, snapshot_share:
     )
 
 
-STABLE_ITEM_DICTIONARY_SQL = """
-WITH cut AS (SELECT quantile_disc(ingested_at, 0.9) AS t FROM reviews),
+SNAPSHOTS_CTE = """
+arrivals AS (
+  SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n
+  FROM reviews WHERE ingested_at IS NOT NULL GROUP BY ALL),
+cut AS (
+  SELECT min(day) AS day FROM (
+    SELECT day, sum(n) OVER (ORDER BY day) AS seen, sum(n) OVER () AS total FROM arrivals)
+  WHERE seen >= 0.9 * total),
 snapshots AS (
-  SELECT 'old' AS snap, r.* FROM reviews r, cut WHERE r.ingested_at <= cut.t
-  UNION ALL SELECT 'new', * FROM reviews),
+  SELECT 'old' AS snap, r.* FROM reviews r, cut WHERE (r.ingested_at AT TIME ZONE 'UTC')::DATE <= cut.day
+  UNION ALL SELECT 'new', * FROM reviews)"""
+
+STABLE_ITEM_DICTIONARY_SQL = "WITH " + SNAPSHOTS_CTE + """,
 positive_pairs AS (
   SELECT DISTINCT snap, product_category, customer_id, product_id FROM snapshots
   WHERE product_category IN ('Books', 'Music') AND star_rating > 3
@@ -258,9 +289,9 @@ FROM fresh f LEFT JOIN tops t USING (product_category)
 def item_dictionary_drift(spark: SparkSession, tables_dir: str, snapshot_share: float = 0.9) -> DataFrame:
     """How the basket item dictionary moves when the latest reviews arrive.
 
-    The earlier snapshot is every review that had arrived when
-    ``snapshot_share`` of the rows had (an exact quantile of
-    ``ingested_at``); the later one is the whole table.  Each item of either
+    The earlier snapshot is every review up to the end of the UTC day by
+    which ``snapshot_share`` of the rows had arrived; the later one is the
+    whole table.  Each item of either
     dictionary gets its old and new index and a status: ``kept`` (same
     index), ``moved`` (new index, so stored embeddings must be re-keyed),
     ``added`` or ``removed``.
@@ -279,11 +310,7 @@ def item_dictionary_drift(spark: SparkSession, tables_dir: str, snapshot_share:
     )
 
 
-ITEM_DICTIONARY_DRIFT_SQL = """
-WITH cut AS (SELECT quantile_disc(ingested_at, 0.9) AS t FROM reviews),
-snapshots AS (
-  SELECT 'old' AS snap, r.* FROM reviews r, cut WHERE r.ingested_at <= cut.t
-  UNION ALL SELECT 'new', * FROM reviews),
+ITEM_DICTIONARY_DRIFT_SQL = "WITH " + SNAPSHOTS_CTE + """,
 positive_pairs AS (
   SELECT DISTINCT snap, product_category, customer_id, product_id FROM snapshots
   WHERE product_category IN ('Books', 'Music') AND star_rating > 3

@@ -39,6 +39,11 @@ def books_music_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positive_pairs(reviews(spark, tables_dir), [BOOKS.category, MUSIC.category])
 
 
-def books_music_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense baskets with the batch job's bounds (Books 12-55, Music 9-33)."""
-    return dense_baskets(books_music_pairs(spark, tables_dir), BOOKS, MUSIC, BOOK_BOUNDS, MUSIC_BOUNDS)
+def books_music_baskets(
+    spark: SparkSession,
+    tables_dir: str,
+    book_bounds: tuple[int, int] = BOOK_BOUNDS,
+    music_bounds: tuple[int, int] = MUSIC_BOUNDS,
+) -> DataFrame:
+    """Dense baskets, by default with the batch job's bounds (Books 12-55, Music 9-33)."""
+    return dense_baskets(books_music_pairs(spark, tables_dir), BOOKS, MUSIC, book_bounds, music_bounds)

@@ -34,7 +34,7 @@ from recprep.plans.common import (
 from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, PAIRS_CTE
 from recprep.plans.graphs import COHORT_HELD_CTE
 from recprep.plans.pairs import PAIR_BASKETS_CTE
-from recprep.sources.stages import job_dir, materialize, stage_complete, write_stage
+from recprep.sources.stages import StagedRun, input_state, job_dir, materialize, write_stage
 
 
 def _root(spark: SparkSession, name: str, out_dir: str | None, tables_dir: str) -> str:
@@ -93,62 +93,53 @@ UNION ALL SELECT 'music_graph', count(DISTINCT x) FROM (SELECT unnest(music_ids)
 """
 
 
-def _stage(spark: SparkSession, path: str, build, files: int | None = None) -> DataFrame:
-    """Reuse a committed stage at ``path``, else build, save and reload it."""
-    if not stage_complete(spark, path):
-        write_stage(build(), path, files=files)
-    return spark.read.parquet(path)
-
-
-def training_data_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The popular-item training run as a restartable job; every stage is saved and reused when complete.
+def training_data_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    min_users: tuple[int, int] = (BOOK_MIN_USERS, MUSIC_MIN_USERS),
+    book_bounds: tuple[int, int] = POPULAR_BOOK_BOUNDS,
+    music_bounds: tuple[int, int] = POPULAR_MUSIC_BOUNDS,
+) -> DataFrame:
+    """The popular-item training run as a restartable job; every stage is saved.
 
-    Popular items (100 Books / 80 Music users) -> baskets (10-55 / 10-33)
+    Popular items (``min_users`` in Books and Music) -> baskets within the bounds
     -> corpus statistics -> indexes and bins -> Music graph and its degree
     summary -> negatives -> Books triples -> training set -> validation
     (bin 0) and train/test (bins 1-9).  Randomness is keyed hashing, so a
     rerun after a stop produces the same outputs as an uninterrupted run.
+
+    A run that was stopped goes on with its completed stages if tables and
+    parameters are still the same; otherwise, and after a complete run, every
+    stage is computed anew.
     """
     root = _root(spark, "training_data", out_dir, tables_dir)
-    p = {
-        name: f"{root}/{name}"
-        for name in (
-            "dense_reviews",
-            "corpus_stats",
-            "indexed_and_binned_reviews",
-            "music_graph",
-            "music_graph_degree_summary",
-            "positive_negative_reviews",
-            "user_positive_negative_explode",
-            "dataset_bin_split",
-            "validation",
-            "train_test",
-        )
-    }
 
     def dense():
         pairs = restrict_to_popular(
             positive_pairs(reviews(spark, tables_dir), [BOOKS.category, MUSIC.category]),
-            {BOOKS.category: BOOK_MIN_USERS, MUSIC.category: MUSIC_MIN_USERS},
+            {BOOKS.category: min_users[0], MUSIC.category: min_users[1]},
         )
-        return cohort.dense_baskets(pairs, BOOKS, MUSIC, POPULAR_BOOK_BOUNDS, POPULAR_MUSIC_BOUNDS)
-
-    baskets = _stage(spark, p["dense_reviews"], dense)
-    _stage(spark, p["corpus_stats"], lambda: corpus_stats(baskets, BOOKS, MUSIC), files=1)
-    indexed = _stage(spark, p["indexed_and_binned_reviews"], lambda: indexed_baskets(baskets, BOOKS, MUSIC))
-    music_graph = _stage(spark, p["music_graph"], lambda: graph.item_graph(indexed, MUSIC.indexes))
-    _stage(spark, p["music_graph_degree_summary"], lambda: summary_columns(music_graph, ["neighbors_size"]), files=1)
-    samples = _stage(
-        spark,
-        p["positive_negative_reviews"],
+        return cohort.dense_baskets(pairs, BOOKS, MUSIC, book_bounds, music_bounds)
+
+    parameters = f"users {tuple(min_users)}, books {tuple(book_bounds)}, music {tuple(music_bounds)}"
+    run = StagedRun(spark, root, f"{input_state(spark, f'{tables_dir}/reviews.parquet')}, {parameters}")
+    baskets = run.stage("dense_reviews", dense)
+    run.stage("corpus_stats", lambda: corpus_stats(baskets, BOOKS, MUSIC), files=1)
+    indexed = run.stage("indexed_and_binned_reviews", lambda: indexed_baskets(baskets, BOOKS, MUSIC))
+    music_graph = run.stage("music_graph", lambda: graph.item_graph(indexed, MUSIC.indexes))
+    run.stage("music_graph_degree_summary", lambda: summary_columns(music_graph, ["neighbors_size"]), files=1)
+    samples = run.stage(
+        "positive_negative_reviews",
         lambda: negative_samples(
             indexed, BOOKS, MUSIC, max_index(indexed, BOOKS.indexes), max_index(indexed, MUSIC.indexes)
         ),
     )
-    _stage(spark, p["user_positive_negative_explode"], lambda: training.training_triples(samples, BOOKS))
-    full = _stage(spark, p["dataset_bin_split"], lambda: training.training_set(samples, BOOKS, MUSIC))
-    _stage(spark, p["validation"], lambda: training.validation_rows(full))
-    _stage(spark, p["train_test"], lambda: training.train_test_rows(full))
+    run.stage("user_positive_negative_explode", lambda: training.training_triples(samples, BOOKS))
+    full = run.stage("dataset_bin_split", lambda: training.training_set(samples, BOOKS, MUSIC))
+    run.stage("validation", lambda: training.validation_rows(full))
+    run.stage("train_test", lambda: training.train_test_rows(full))
+    run.finish()
     listed = (
         "dense_reviews",
         "indexed_and_binned_reviews",
@@ -157,7 +148,7 @@ def training_data_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         "user_positive_negative_explode",
         "dataset_bin_split",
     )
-    return row_counts(spark, {name: p[name] for name in listed})
+    return row_counts(spark, {name: f"{root}/{name}" for name in listed})
 
 
 # Every Books positive p of a user yields min(p, N - p) negatives, hence p * min(p, N - p) triples.

@@ -56,8 +56,7 @@ def row_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fold_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users and triples per bin and per split, zeros for empty folds."""
-    indexed, samples = sampled(spark, tables_dir)
-    return ops.fold_balance(indexed, ops.training_triples(samples, BOOKS))
+    return ops.fold_balance(negative_samples(spark, tables_dir), BOOKS)
 
 
 def training_set_non_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

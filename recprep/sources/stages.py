@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,14 +44,22 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), *parts])
 
 
-def job_dir(spark: SparkSession, name: str, source: str) -> str:
-    """Default output folder of a job: per job name and per input folder.
+def lasting_dir(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """A folder that later sessions find again, per name and per input folder.
 
-    Keyed by the input, so a restartable job never reuses stages computed
-    from other tables.
+    It lies directly in the folder that ``spark.checkpoint.dir`` names.  The
+    session's own checkpoint directory is a new folder inside that one every
+    time, so nothing kept there could be resumed.  Only where the setting is
+    missing, the session's directory is used.
     """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return work_dir(spark, "jobs", f"{name}-{tag}")
+    return f"{root.rstrip('/')}/{kind}/{name}-{tag}"
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Default output folder of a job."""
+    return lasting_dir(spark, "jobs", name, source)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -94,6 +103,63 @@ def stage_complete(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file under ``path`` is added, removed or rewritten.
+
+    Only file names, sizes and times are read, not the contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = files.select(F.xxhash64("path", "modificationTime", "length").alias("file"))
+    found = each.agg(F.count(F.lit(1)).alias("files"), F.bit_xor("file").alias("state")).first()
+    return f"{found.files} files, state {found.state}"
+
+
+class StagedRun:
+    """The stages of one job run, saved under ``root`` so that a stopped run goes on where it ended.
+
+    ``root/progress`` lists the stages completed so far and what they were
+    computed from.  A stage is reused only if the run before had the same
+    ``inputs`` (tables and parameters), was stopped before its end, and had
+    completed this stage; once a stage is computed anew, so are all after it.
+    """
+
+    FINISHED = "finished"
+
+    def __init__(self, spark: SparkSession, root: str, inputs: str) -> None:
+        self.spark, self.root, self.inputs = spark, root, inputs
+        self.log = f"{root}/progress"
+        rows = spark.read.parquet(self.log).collect() if stage_complete(spark, self.log) else []
+        stages = {r.stage for r in rows}
+        same = self.FINISHED not in stages and all(r.inputs == inputs for r in rows)
+        self.reusable = stages if same else set()
+        self.done: list[str] = []
+        self.rebuilding = False
+
+    def _save_progress(self) -> None:
+        rows = [(self.inputs, stage) for stage in self.done]
+        write_stage(self.spark.createDataFrame(rows, "inputs string, stage string").coalesce(1), self.log)
+
+    def stage(self, name: str, build, files: int | None = None) -> DataFrame:
+        """The saved rows of a stage; ``build()`` computes them if they cannot be reused."""
+        path = f"{self.root}/{name}"
+        reuse = not self.rebuilding and name in self.reusable and stage_complete(self.spark, path)
+        if not reuse:
+            if not self.rebuilding:
+                # From here on the old list no longer tells what the folders hold.
+                self.rebuilding = True
+                self._save_progress()
+            write_stage(build(), path, files=files)
+        self.done.append(name)
+        if not reuse:
+            self._save_progress()
+        return self.spark.read.parquet(path)
+
+    def finish(self) -> None:
+        """Mark the run as complete: the next one computes every stage anew."""
+        self.done.append(self.FINISHED)
+        self._save_progress()
+
+
 def stage_roundtrip(df: DataFrame, path: str, files: int = 1) -> DataFrame:
     """Write ``df`` to ``path`` as exactly ``files`` Parquet files, replacing old content, and read it back.
 

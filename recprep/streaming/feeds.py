@@ -19,15 +19,13 @@ provider for such views.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recprep.operators.interactions import is_positive
-from recprep.sources.stages import work_dir
+from recprep.sources.stages import lasting_dir
 
 BATCH = "batch_id"
 LATE_AFTER_SECONDS = 7 * 24 * 3600
@@ -54,9 +52,8 @@ def review_feed(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    """Stable per-view, per-source folder under the checkpoint directory (so reruns resume)."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return work_dir(spark, "streams", f"{name}-{tag}")
+    """Folder of a view's progress and tables, the same in every session, so that a restarted view resumes."""
+    return lasting_dir(spark, "streams", name, source)
 
 
 def publish_changes(
@@ -291,42 +288,27 @@ def late_review_quarantine(spark: SparkSession, source: str, files_per_batch: in
 
 
 def arrival_counts_by_day(
-    spark: SparkSession, source: str, delay: str = "1 hour", files_per_batch: int | None = None
+    spark: SparkSession, source: str, complete_only: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
     """Rows and late rows per category and UTC arrival day.
 
-    The stream emits a day once the arrival watermark (latest ``ingested_at``
-    minus ``delay``) has passed its end, appending it to a table of closed
-    days.  The report adds the days still open at the end of the feed,
-    aggregated in batch from the rows arriving after the last closed day.
+    Every day stays in the stream's state, which holds one row per category
+    and day, so rows that come out of order are never lost: their day is
+    published again with the corrected counts.  A day is complete once a row
+    of a later day has arrived; ``complete_only`` leaves out the newest day,
+    which may still grow.
     """
-    root = stream_dir(spark, "arrival_counts_by_day", source)
-    feed = review_feed(spark, source, files_per_batch)
-    daily = (
-        feed.withWatermark("ingested_at", delay)
-        .groupBy("product_category", F.window("ingested_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late_rows"))
-        .select("product_category", F.col("window.start").alias("window_start"), "rows", "late_rows")
-    )
-    query = (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/closed")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run(query)
-    closed = spark.read.schema(daily.schema).parquet(f"{root}/closed")
-    # The newest closed day is one scalar; rows after it are the open days.
-    last = closed.agg(F.max("window_start")).first()[0]
-    rows = spark.read.parquet(source)
-    if last is not None:
-        # A day has 86,400 seconds here, whatever the clocks of the session's time zone do.
-        rows = rows.where(F.col("ingested_at") >= F.lit(last) + F.expr("INTERVAL 86400 SECOND"))
-    tail = (
-        rows.groupBy("product_category", F.window("ingested_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late_rows"))
-        .select("product_category", F.col("window.start").alias("window_start"), "rows", "late_rows")
-    )
-    return closed.unionByName(tail)
+
+    def build(feed):
+        return (
+            feed.groupBy("product_category", F.window("ingested_at", "1 day"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late_rows"))
+            .select("product_category", F.col("window.start").alias("window_start"), "rows", "late_rows")
+        )
+
+    keys = ["product_category", "window_start"]
+    days = _changelog_view(spark, "arrival_counts_by_day", source, build, keys, files_per_batch)
+    if complete_only:
+        newest = days.agg(F.max("window_start").alias("newest"))
+        days = days.join(newest, F.col("window_start") < F.col("newest")).drop("newest")
+    return days

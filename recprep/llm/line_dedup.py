@@ -102,6 +102,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare_documents:
     return single.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("removed"))
 
 
+def without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Each text without the lines at the given positions, in one pass over its lines."""
+    kept = []
+    for text, positions in zip(texts.to_pylist(), gone.to_pylist(), strict=True):
+        dropped = set(positions or ())
+        lines = text.split("\n") if text is not None else None
+        kept.append(None if lines is None else "\n".join(line for i, line in enumerate(lines) if i not in dropped))
+    return pa.array(kept, pa.string())
+
+
 def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare_documents: int = RARE_DOCUMENTS) -> DataFrame:
     """All rows and columns of ``docs``; ``text`` without the removed lines, and their number as ``removed_lines``.
 
@@ -111,8 +121,9 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare_documents: in
     """
     gone = repeated_lines(docs, min_words, rare_documents).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__gone"))
     joined = docs.join(gone, F.col("doc_id") == F.col("__id"), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(F.col("__gone"), i))
-    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    # Only texts that lose lines are sent to Python.
+    shortened = F.arrow_udf(without_lines, "string")(F.when(F.col("__gone").isNotNull(), F.col("text")), "__gone")
+    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(shortened)
     number = F.when(F.col("__gone").isNull(), F.lit(0)).otherwise(F.size("__gone"))
     columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*columns, number.alias("removed_lines"))

@@ -20,6 +20,7 @@ import heapq
 import json
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,8 @@ from recprep.llm.arrow import map_slices, tokenizer_path
 
 SHORT_WORD = 64
 NONE = 1 << 60
-MEMO_WORDS = 400_000
+MEMO_PIECES = 150_000
+MEMO_WORDS = 20_000
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
 
 
@@ -79,8 +81,31 @@ def merge_long(parts: list[int], ranks: dict[tuple[int, int], tuple[int, int]])
     return [p for p, keep in zip(parts, alive, strict=True) if keep]
 
 
+class Memo:
+    """Results for short words seen lately.
+
+    When ``recent`` is full it becomes the older half and the half before it is
+    dropped, so frequent words stay while memory is bounded.
+    """
+
+    def __init__(self, size: int, compute: Callable[[str], tuple[bytes, str]]) -> None:
+        self.size, self.compute = size, compute
+        self.recent: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
+
+    def find(self, word: str) -> tuple[bytes, str]:
+        """The result for a word that is not in ``recent``."""
+        got = self.older.get(word) or self.compute(word)
+        if len(word) <= SHORT_WORD:
+            if len(self.recent) >= self.size:
+                self.older = dict(self.recent)
+                self.recent.clear()
+            self.recent[word] = got
+        return got
+
+
 class WordBpe:
-    """Encoder and decoder for one vocabulary file.  Words seen lately are remembered, a bounded number of them."""
+    """Encoder and decoder for one vocabulary file."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -98,8 +123,8 @@ class WordBpe:
         self.is_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern.replace(r"\s", SPACE))
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.pieces: dict[str, tuple[bytes, str]] = {}
+        self.known = Memo(MEMO_WORDS, lambda word: self._result(self.word(word)))
+        self.pieces = Memo(MEMO_PIECES, self.piece)
 
     def word(self, word: str) -> list[int]:
         raw = word.encode("utf-8", "replace")
@@ -113,14 +138,8 @@ class WordBpe:
         if not text.isascii():
             # Each letter is lowered for itself: a sigma at the end of a word is no exception.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        out, known = [], self.known
-        for word in self.words.findall(text.lower()):
-            if (got := known.get(word)) is None:
-                if len(known) >= MEMO_WORDS:
-                    known.clear()
-                got = known[word] = self._result(self.word(word))
-            out.append(got)
-        return out
+        known = self.known.recent
+        return [known.get(word) or self.known.find(word) for word in self.words.findall(text.lower())]
 
     def piece(self, text: str) -> tuple[bytes, str]:
         """Ids (little-endian, four bytes each) and decoded text of a text; special strings become their tokens."""
@@ -134,14 +153,9 @@ class WordBpe:
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """As ``piece``, for a whole text: what stands between two spaces is encoded once and remembered."""
-        ids, decoded, pieces = [], [], self.pieces
+        ids, decoded, pieces = [], [], self.pieces.recent
         for part in text.split(" "):
-            if (got := pieces.get(part)) is None:
-                if len(pieces) >= MEMO_WORDS:
-                    pieces.clear()
-                got = self.piece(part)
-                if len(part) <= SHORT_WORD:
-                    pieces[part] = got
+            got = pieces.get(part) or self.pieces.find(part)
             if got[0]:
                 ids.append(got[0])
                 decoded.append(got[1])

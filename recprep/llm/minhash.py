@@ -128,7 +128,8 @@ def _across(placed: DataFrame, least: float) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("band")
         band, node, component, own = (table[c].to_numpy() for c in ("band", "b", "component", "own"))
-        bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        # bitwise_count takes the absolute value of signed integers.
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         two_blocks = table["low"][0].as_py() != table["high"][0].as_py()
         most = int((1 - least) * (1 - 2.0**-BITS) * BANDS * ROWS)

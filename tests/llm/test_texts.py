@@ -112,6 +112,24 @@ def test_near_duplicates(docs, rows, words, block, monkeypatch):
     }
 
 
+def test_near_copies_meet_in_bands_that_an_unlike_document_leads(spark):
+    rng = np.random.default_rng(8)
+    sets = {}
+    for i in range(0, 90, 3):
+        own = rng.integers(0, 2**64, 440, np.uint64)
+        # Both members hold 360 hashes of their own pair's 440, so 82% are shared; the third document holds none of them.
+        sets |= {i: own[:400], i + 1: own[40:], i + 2: rng.integers(0, 2**64, 400, np.uint64)}
+    lows = {i: minhash.minima(s) for i, s in sets.items()}
+    keys = {i: minhash.band_keys(low) for i, low in lows.items()}
+    placed = []
+    for i in range(0, 90, 3):
+        for band in set(keys[i].tolist()) & set(keys[i + 1].tolist()):
+            placed += [(band, i + k, i + k, minhash.packed_bits(lows[i + k]).tolist(), keys[i + k].tolist()) for k in range(3)]
+    placed = spark.createDataFrame(placed, "band long, b long, component long, bits array<long>, bands array<long>")
+    found = minhash._across(placed, 0.8 - minhash.MARGIN).collect()
+    assert sorted((r.a, r.b) for r in found) == [(i, i + 1) for i in range(0, 90, 3)]
+
+
 def test_substring_dedup(docs, rows):
     first = {}
     got = {r.doc_id: r for r in substring_dedup.dedupe_substrings(docs).collect()}

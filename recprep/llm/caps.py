@@ -3,10 +3,11 @@
 A filter is a direction; it catches the vectors within a cap around it.  The
 directions form a product code: the two halves of a direction are taken from
 two short lists of random codewords, so a vector's scores with all directions
-are sums of its scores with few codewords, and the list of all filters whose
-cap holds the vector is decoded from them.  Close vectors share filters almost
-surely, distant ones hardly ever.  Vectors are joined on filters and every pair
-is verified by its cosine in double precision.
+are sums of its scores with few codewords.  One code misses up to a quarter of
+the pairs at a cosine of 0.9, so several independent codes are used, which
+together miss at most one or two in a thousand.  Vectors are dealt out by the
+first codeword of their filters, and every pair that shares a filter is
+verified by its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -22,34 +23,49 @@ from recprep.llm.arrow import map_slices
 from recprep.operators.components import connected_components
 from recprep.sources.stages import materialize
 
+CODES = 5
 CODEWORDS = 128
 CAP = 3.0  # in standard deviations of the score of a random vector
-BLOCK = 2048
+BLOCK = 4096
 
 
-@lru_cache(maxsize=4)
-def _code(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random rotation and the codewords of either half, scaled to scores of unit variance."""
-    rng = np.random.default_rng(size)
+@lru_cache(maxsize=32)
+def _code(size: int, code: int) -> np.ndarray:
+    """Codewords of both halves of a randomly turned space, as columns, scaled to scores of unit variance."""
+    rng = np.random.default_rng((size, code))
     turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
     half = (size + 1) // 2
     words = []
-    for n in (half, size - half):
-        part = rng.normal(size=(n, CODEWORDS))
-        words.append(part / np.maximum(np.linalg.norm(part, axis=0), 1e-12) * np.sqrt(n))
-    return turn, *words
+    for part in (turn[:, :half], turn[:, half:]):
+        word = rng.normal(size=(part.shape[1], CODEWORDS))
+        words.append(part @ (word / np.maximum(np.linalg.norm(word, axis=0), 1e-12) * np.sqrt(part.shape[1])))
+    return np.concatenate(words, 1)
 
 
-def decode_filters(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and filter of every cap that holds a row of ``unit`` (vectors of length one), ordered by row."""
+def scores(unit: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far above the edge of the caps each row of ``unit`` is with either half; a cap holds it if the sum is not negative."""
     size = unit.shape[1]
-    turn, first, second = _code(size)
-    turned = unit @ turn
-    a, b = turned[:, : first.shape[0]] @ first, turned[:, first.shape[0] :] @ second
-    # Only codewords that can reach the cap with the best of the other half are combined.
-    row, i = np.nonzero(a + b.max(1, keepdims=True) >= CAP)
-    pair, j = np.nonzero(a[row, i][:, None] + b[row] >= CAP)
-    return row[pair], i[pair] * CODEWORDS + j
+    # Row by row, so that a vector has the same scores in whatever company.
+    both = (unit[:, None, :] @ _code(size, code))[:, 0]
+    # Scores of short vectors end at the root of their length.
+    return both[:, :CODEWORDS] - min(CAP, 0.6 * np.sqrt(size)), both[:, CODEWORDS:]
+
+
+def _shared_before(unit: np.ndarray, a: np.ndarray, b: np.ndarray, code: int, word: int) -> np.ndarray:
+    """Whether the rows ``a`` and ``b`` of ``unit`` share a cap of an earlier code, or of an earlier first codeword of this one."""
+    met = np.zeros(len(a), bool)
+    for c in range(code + 1):
+        first, second = scores(unit, c)
+        for w in range(word if c == code else CODEWORDS):
+            inside = np.flatnonzero(first[:, w] + second.max(1) >= 0)
+            if len(inside) < 2:
+                continue
+            holds = np.zeros((len(unit), CODEWORDS // 8), np.uint8)
+            holds[inside] = np.packbits(first[inside, w, None] + second[inside] >= 0, axis=1)
+            holds = holds.view(np.uint64)
+            open_pairs = np.flatnonzero(~met)
+            met[open_pairs] = (holds[a[open_pairs]] & holds[b[open_pairs]]).any(1)
+    return met
 
 
 def _valid_unit(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray | None]]:
@@ -66,56 +82,58 @@ def _valid_unit(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray | None]]:
 def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
     """``src, dst`` with ``src < dst``: pairs of ``node, unit`` rows whose cosine is at least ``cosine``, each once."""
 
-    def decode(batch: pa.RecordBatch) -> dict:
+    def deal(batch: pa.RecordBatch) -> dict:
         units = batch["unit"].to_pylist()
-        node, caps, filters, data = [], [], [], []
-        ids = batch["node"].to_pylist()
+        rows, words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for size in {len(u) for u in units}:
-            own = [i for i, u in enumerate(units) if len(u) == size]
-            rows, found = decode_filters(np.frombuffer(b"".join([units[i] for i in own])).reshape(len(own), -1))
-            ends = np.cumsum(np.bincount(rows, minlength=len(own)))[:-1]
-            for i, listed in zip(own, np.split(found.astype(np.int32), ends), strict=True):
-                for f in listed.tolist():
-                    node.append(ids[i])
-                    caps.append(f)
-                    filters.append(listed.tobytes())
-                    data.append(units[i])
-        columns = {"node": pa.array(node, pa.int64()), "cap": pa.array(caps, pa.int32())}
-        return {**columns, "caps": pa.array(filters, pa.binary()), "unit": pa.array(data, pa.binary())}
-
-    caught = map_slices(vectors, decode, "node long, cap int, caps binary, unit binary")
-    caught = caught.withColumn("size", F.length("unit"))
-    sizes = map_slices(vectors, lambda b: {k: v for k, v in decode(b).items() if k in ("node", "cap")}, "node long, cap int")
-    # A cap that holds many vectors is cut into blocks, and every pair of blocks is a group of its own.
-    large = sizes.groupBy("cap").count().where(F.col("count") > BLOCK).select("cap", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    caught = caught.join(large, "cap", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            own = np.array([i for i, u in enumerate(units) if len(u) == size])
+            for part in np.array_split(own, len(own) // 4096 + 1):
+                unit = np.frombuffer(b"".join([units[i] for i in part])).reshape(len(part), -1)
+                for code in range(CODES):
+                    first, second = scores(unit, code)
+                    row, word = np.nonzero(first + second.max(1, keepdims=True) >= 0)
+                    rows.append(part[row])
+                    words.append(code * CODEWORDS + word)
+        at = pa.array(np.concatenate(rows))
+        return {"node": batch["node"].take(at), "word": pa.array(np.concatenate(words)), "size": pa.array([len(u) for u in units], pa.int32()).take(at)}
+
+    dealt = materialize(map_slices(vectors, deal, "node long, word long, size int"))
+    # A codeword with many vectors is cut into blocks, and every pair of blocks is a group of its own.
+    large = dealt.groupBy("size", "word").count().select("size", "word", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    caught = dealt.join(large, ["size", "word"]).join(vectors, "node")
     caught = caught.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     caught = caught.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    caught = caught.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    caught = caught.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
 
     def verify(group: pa.Table) -> pa.Table:
-        cap = group["cap"][0].as_py()
+        code, word = divmod(group["word"][0].as_py(), CODEWORDS)
         node, own = group["node"].to_numpy(), group["own"].to_numpy()
+        two_blocks = group["low"][0].as_py() != group["high"][0].as_py()
         x = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(len(node), -1)
-        close = np.triu(x @ x.T >= cosine, 1)
-        if group["low"][0].as_py() != group["high"][0].as_py():
-            close &= own[:, None] != own[None, :]
-        a, b = np.nonzero(close)
+        first, second = scores(x, code)
+        holds = first[:, word, None] + second >= 0
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k in range(CODEWORDS):
+            inside = np.flatnonzero(holds[:, k])
+            for at in range(0, len(inside), 1024):
+                part = inside[at : at + 1024]
+                a, b = np.nonzero(x[part] @ x[inside[at:]].T >= cosine)
+                a, b = part[a], inside[at:][b]
+                new = (a < b) & ((own[a] != own[b]) | (not two_blocks))
+                a, b = a[new], b[new]
+                # The pair is reported by the first cap that holds both.
+                new = ~(holds[a, :k] & holds[b, :k]).any(1)
+                left.append(a[new])
+                right.append(b[new])
+        a, b = np.concatenate(left), np.concatenate(right)
         if len(a):
-            # The pair is reported by the first cap that holds both.
             used, where = np.unique(np.concatenate([a, b]), return_inverse=True)
-            lists = group["caps"].to_pylist()
-            earlier = [np.frombuffer(lists[i], np.int32) for i in used]
-            earlier = [e[e < cap] for e in earlier]
-            names, column = np.unique(np.concatenate(earlier), return_inverse=True)
-            holds = np.zeros((len(used), len(names)), np.float32)
-            holds[np.repeat(np.arange(len(used)), [len(e) for e in earlier]), column] = 1
-            new = (holds @ holds.T)[where[: len(a)], where[len(a) :]] == 0
+            new = ~_shared_before(x[used], where[: len(a)], where[len(a) :], code, word)
             a, b = a[new], b[new]
         low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
         return pa.table({"src": pa.array(low, pa.int64()), "dst": pa.array(high, pa.int64())})
 
-    return caught.groupBy("size", "cap", "low", "high").applyInArrow(verify, "src long, dst long")
+    return caught.groupBy("size", "word", "low", "high").applyInArrow(verify, "src long, dst long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:

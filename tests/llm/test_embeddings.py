@@ -45,6 +45,21 @@ def test_links_and_groups(spark, rows, monkeypatch, block):
     assert sum(got[i].component_id == groups.find(i) for i in ids) >= len(ids) - 3
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(4)
+    base, other = rng.normal(size=(2, 400, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(1, keepdims=True) * base
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.901, 0.92, (400, 1))
+    vectors = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * other]).tolist()
+    vectors += [[1.0, 2.0], [1.0, 2.1]]
+    got = caps.near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    found = {r.vec_id: (r.n_links, r.component_id) for r in got}
+    assert found[800] == found[801] == (1, 800)
+    assert sum(found[i] == found[i + 400] == (1, i) for i in range(400)) >= 398
+
+
 def test_top_products(spark, rows, monkeypatch):
     monkeypatch.setattr(threshold_search, "CANDIDATES", 90)
     monkeypatch.setattr(threshold_search, "QUERIES", 20)

@@ -1,10 +1,9 @@
 """Line deduplication by pairwise alignment of overlapping documents.
 
-Documents overlap if they share rare lines.  Every line that repeats points
-each document holding it to one partner, the first document that holds it; so
-a line in a third of the corpus makes one pair per document, never all pairs.
-Two documents are aligned if they share a line that is rare in the corpus, or
-several frequent ones, as copies of a much-copied text do.
+Documents overlap if they share a line of some length.  Every line that repeats
+points each document holding it to one partner, the first document that holds
+it; so a line in a third of the corpus makes one pair per document, never all
+pairs, and is removed however many documents hold it.
 
 The alignment is a patience diff: lines that are unique in both documents are
 matched in their longest common order, and the matches grow over equal lines
@@ -24,8 +23,6 @@ from recprep.llm.arrow import map_slices
 from recprep.sources.stages import materialize
 
 MIN_WORDS = 5
-RARE_DOCUMENTS = 100
-FREQUENT_LINES = 3
 
 
 def longest_rising(values: list[int]) -> list[int]:
@@ -64,7 +61,7 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[int]:
     return sorted(matched)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare_documents: int = RARE_DOCUMENTS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, removed``: positions, from 0, of the lines of a document that an earlier one has in common with it.
 
     Lines of fewer than ``min_words`` words do not make documents overlap, but
@@ -81,14 +78,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare_documents:
         )
     )
     held = hashed.select("doc_id", F.explode("long_lines").alias("line"))
-    known = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("documents"))
-    known = known.where("documents > 1")
-    rare = (F.col("documents") <= rare_documents).cast("int")
-    pairs = held.join(known, "line").where("first < doc_id").groupBy("doc_id", "first")
-    pairs = pairs.agg(F.max(rare).alias("rare"), F.count(F.lit(1)).alias("shared"))
-    pairs = pairs.where((F.col("rare") == 1) | (F.col("shared") >= FREQUENT_LINES))
+    known = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    known = known.where("first < last").select("line", "first")
+    pairs = held.join(known, "line").where("first < doc_id").select("doc_id", "first").distinct()
     own = hashed.select("doc_id", "lines")
-    both = pairs.select("doc_id", "first").join(own.withColumnRenamed("lines", "later"), "doc_id")
+    both = pairs.join(own.withColumnRenamed("lines", "later"), "doc_id")
     both = both.join(own.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier")), "first")
 
     def align(batch: pa.RecordBatch) -> dict:
@@ -112,14 +106,14 @@ def without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare_documents: int = RARE_DOCUMENTS) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs``; ``text`` without the removed lines, and their number as ``removed_lines``.
 
     A document that is common with earlier ones as a whole keeps an empty
     text.  Null texts stay null.  Repeated rows with one id are the same
     document and do not remove each other's lines.
     """
-    gone = repeated_lines(docs, min_words, rare_documents).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__gone"))
+    gone = repeated_lines(docs, min_words).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__gone"))
     joined = docs.join(gone, F.col("doc_id") == F.col("__id"), "left")
     # Only texts that lose lines are sent to Python.
     shortened = F.arrow_udf(without_lines, "string")(F.when(F.col("__gone").isNotNull(), F.col("text")), "__gone")

@@ -165,6 +165,12 @@ def test_line_dedup_removes_common_blocks_from_the_later_document(spark):
     }
 
 
+def test_line_dedup_removes_a_line_that_very_many_documents_hold(spark):
+    rows = [(i, f"words of document {i} alone\none line that all of them hold") for i in range(150)]
+    got = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
+
+
 def test_patience_alignment_keeps_order():
     assert line_dedup.common_blocks([1, 2, 3, 4, 9], [4, 1, 2, 7, 3]) == [1, 2, 4]
     assert line_dedup.common_blocks([5, 5, 1, 5], [5, 1, 5, 5]) == [0, 1, 2]

@@ -7,7 +7,9 @@ pairs, and is removed however many documents hold it.
 
 The alignment is a patience diff: lines that are unique in both documents are
 matched in their longest common order, and the matches grow over equal lines
-next to them.  The common blocks are deleted from the later document.
+next to them.  The gaps between matches are aligned again, the first occurrence
+of a line with the first, the second with the second, until they have no line of
+some length in common.  The common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -43,21 +45,50 @@ def longest_rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def common_blocks(earlier: list[int], later: list[int]) -> list[int]:
-    """Positions in ``later`` of the lines that a patience diff aligns with ``earlier``."""
+def numbered(lines: list[int], low: int, high: int, anchors: set[int]) -> dict[tuple[int, int], int]:
+    """Position of every occurrence of the ``anchors`` between ``low`` and ``high``, by line and number of the occurrence."""
+    seen: Counter = Counter()
+    where = {}
+    for i in range(low, high):
+        line = lines[i]
+        if line in anchors:
+            where[line, seen[line]] = i
+            seen[line] += 1
+    return where
+
+
+def common_blocks(earlier: list[int], later: list[int], long_lines: list[int] | None = None) -> list[int]:
+    """Positions in ``later`` of the lines that a patience diff aligns with ``earlier``.
+
+    Only ``long_lines``, by default all lines, are looked for in the gaps
+    between the lines that are unique in both.
+    """
     once = {line for line, n in Counter(earlier).items() if n == 1} & {line for line, n in Counter(later).items() if n == 1}
-    where = {line: i for i, line in enumerate(earlier) if line in once}
-    anchors = [(j, where[line]) for j, line in enumerate(later) if line in once]
-    matched: dict[int, int] = {}
-    chosen = [anchors[k] for k in longest_rising([i for _, i in anchors])]
-    for k, (j, i) in enumerate(chosen):
-        low_j, low_i = (chosen[k - 1][0], chosen[k - 1][1]) if k else (-1, -1)
-        high_j, high_i = (chosen[k + 1][0], chosen[k + 1][1]) if k + 1 < len(chosen) else (len(later), len(earlier))
-        for step in (-1, 1):
-            a, b = j, i
-            while low_j < a < high_j and low_i < b < high_i and later[a] == earlier[b]:
-                matched[a] = b
-                a, b = a + step, b + step
+    repeated = set(earlier).intersection(later if long_lines is None else long_lines)
+    matched: list[int] = []
+    gaps = [(0, len(later), 0, len(earlier), once)]
+    while gaps:
+        start_j, end_j, start_i, end_i, anchors = gaps.pop()
+        where = numbered(earlier, start_i, end_i, anchors)
+        pairs = [(j, where[key]) for key, j in numbered(later, start_j, end_j, anchors).items() if key in where]
+        chosen = [pairs[k] for k in longest_rising([i for _, i in pairs])]
+        if not chosen and anchors is repeated:
+            continue
+        next_j, next_i = start_j, start_i
+        for k, (j, i) in enumerate(chosen):
+            low_j, low_i = j, i
+            while low_j > next_j and low_i > next_i and later[low_j - 1] == earlier[low_i - 1]:
+                low_j, low_i = low_j - 1, low_i - 1
+            high_j, high_i = chosen[k + 1] if k + 1 < len(chosen) else (end_j, end_i)
+            a, b = j + 1, i + 1
+            while a < high_j and b < high_i and later[a] == earlier[b]:
+                a, b = a + 1, b + 1
+            matched += range(low_j, a)
+            if next_j < low_j and next_i < low_i:
+                gaps.append((next_j, low_j, next_i, low_i, repeated))
+            next_j, next_i = a, b
+        if next_j < end_j and next_i < end_i:
+            gaps.append((next_j, end_j, next_i, end_i, repeated))
     return sorted(matched)
 
 
@@ -81,16 +112,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     known = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     known = known.where("first < last").select("line", "first")
     pairs = held.join(known, "line").where("first < doc_id").select("doc_id", "first").distinct()
-    own = hashed.select("doc_id", "lines")
-    both = pairs.join(own.withColumnRenamed("lines", "later"), "doc_id")
-    both = both.join(own.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier")), "first")
+    both = pairs.join(hashed.withColumnRenamed("lines", "later"), "doc_id")
+    both = both.join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier")), "first")
 
     def align(batch: pa.RecordBatch) -> dict:
-        found = [common_blocks(a, b) for a, b in zip(batch["earlier"].to_pylist(), batch["later"].to_pylist(), strict=True)]
+        found = [common_blocks(*x) for x in zip(*(batch[c].to_pylist() for c in ("earlier", "later", "long_lines")), strict=True)]
         return {"doc_id": batch["doc_id"], "removed": pa.array(found, pa.list_(pa.int32()))}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    aligned = map_slices(both.select("doc_id", "earlier", "later"), align, f"doc_id {kind}, removed array<int>")
+    aligned = map_slices(both.select("doc_id", "earlier", "later", "long_lines"), align, f"doc_id {kind}, removed array<int>")
     # At most one position per line of the document.
     single = aligned.select("doc_id", F.explode("removed").alias("at")).distinct()
     return single.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("removed"))

@@ -177,6 +177,20 @@ def test_patience_alignment_keeps_order():
     assert line_dedup.common_blocks([], [1]) == []
 
 
+def test_alignment_of_lines_that_occur_more_than_once():
+    doubled = [1, 2, 3, 1, 2, 3]
+    assert line_dedup.common_blocks(doubled, doubled) == [0, 1, 2, 3, 4, 5]
+    assert line_dedup.common_blocks([7, 1, 1, 8, 9], [7, 5, 1, 6, 1, 9]) == [0, 2, 4, 5]
+    # A short line alone in a gap stays.
+    assert line_dedup.common_blocks([7, 4, 0, 5, 0, 9], [7, 3, 0, 6, 0, 2, 9], [7, 3, 6, 2, 9]) == [0, 6]
+
+
+def test_line_dedup_empties_a_copy_made_of_doubled_lines(spark):
+    text = "\n".join(["one line that the text holds twice", "another line that it holds twice"] * 2)
+    got = line_dedup.dedupe_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {1: (text, 0), 2: ("", 4)}
+
+
 def test_source_mix(docs, rows):
     got = mixing.mix_copies(docs).collect()
     assert sorted((r.doc_id, r["size"]) for r in got) == [(i, len(WORD.findall(t or ""))) for i, t, *_ in rows]

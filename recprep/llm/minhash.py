@@ -12,9 +12,10 @@ sets.
 Groups of copies are never expanded into all pairs.  Documents with equal sets
 are one class from the start.  In each band the members are first compared
 with one leader, the document that shares most
-bands with others.  The links found join most members into components, and
-only pairs of different components that still share a band are compared after
-that, so no link that could join two groups is lost.
+bands with others.  The links found join most members into components.  After
+that, documents with a common leader are compared inside their tasks, but only
+across components, and a task returns only links that join two of them.  So no
+link between groups is lost, and links never outnumber the members of a group.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ ROWS = 8
 BITS = 2
 PLANE = 8  # 64-bit integers that hold one bit of each minimum
 MARGIN = 0.11  # five standard errors of the estimate at the threshold
-BLOCK = 1024
+BLOCK = 1024  # documents, and shingles, of a group that one task compares with as many others
+BLOCK_SHINGLES = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -97,59 +99,54 @@ def estimate(left: Column, right: Column) -> Column:
     return (1 - differing / F.lit(float(BANDS * ROWS)) - chance) / (1 - chance)
 
 
-def _across(placed: DataFrame, least: float) -> DataFrame:
-    """``a, b``: pairs of different components in a band whose estimated similarity is at least ``least``.
+def _joining_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """``src, dst``: confirmed links inside the groups of ``placed`` that join different components.
 
-    ``placed`` has ``band, b, component, bits, bands``.  Signatures are compared
-    inside the tasks, so that only likely pairs become rows, each in the first
-    band that its documents share.  Bands with many
-    members are cut into blocks, and every pair of blocks is a group of its own;
-    small bands share groups.
+    ``placed`` has ``leader, b, component, n_shingles, bits, text``; documents
+    with one leader are a group.  Pairs whose signatures are alike are confirmed
+    on their whole shingle sets where they meet, and pairs that earlier links
+    have joined are passed over, so a group returns fewer links than it has
+    members.  Large groups are cut into blocks, by members and by shingles, and
+    every pair of blocks is a group of its own.
     """
-    sizes = placed.groupBy("band").count()
-    blocks = F.ceil(F.col("count") / BLOCK)
-    parts = placed.join(sizes.select("band", blocks.alias("blocks")), "band")
+    sizes = placed.groupBy("leader").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    parts = placed.join(sizes.select("leader", blocks.alias("blocks")), "leader")
     parts = parts.withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")))
     parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    width = 4 * placed.sparkSession.sparkContext.defaultParallelism
-    group = F.when(F.col("blocks") > 1, F.col("band")).otherwise(F.pmod("band", F.lit(max(width, 256))))
-    parts = parts.select(
-        "band",
-        "b",
-        "component",
-        "bits",
-        "bands",
-        "own",
-        group.alias("group"),
-        F.least("own", "other").alias("low"),
-        F.greatest("own", "other").alias("high"),
-    )
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("band")
-        band, node, component, own = (table[c].to_numpy() for c in ("band", "b", "component", "own"))
-        # bitwise_count takes the absolute value of signed integers.
-        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-        keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        two_blocks = table["low"][0].as_py() != table["high"][0].as_py()
-        most = int((1 - least) * (1 - 2.0**-BITS) * BANDS * ROWS)
-        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for at in np.split(np.arange(len(node)), np.flatnonzero(band[1:] != band[:-1]) + 1):
-            differing = np.zeros((len(at), len(at)), np.uint16)
-            for k in range(PLANE):
-                low, high = bits[at, k], bits[at, k + PLANE]
-                differing += np.bitwise_count((low[:, None] ^ low) | (high[:, None] ^ high))
-            likely = (differing <= most) & (component[at][:, None] != component[at]) & (node[at][:, None] < node[at])
-            if two_blocks:
-                likely &= own[at][:, None] != own[at]
-            for i, j in zip(*(np.array_split(at[x], len(x) // 20_000 + 1) for x in np.nonzero(likely)), strict=True):
-                met = (keys[i] == keys[j]).argmax(1)
-                new = keys[i, met] == band[at[0]]
-                first.append(node[i[new]])
-                second.append(node[j[new]])
-        return pa.table({"a": np.concatenate(first), "b": np.concatenate(second)})
-
-    return parts.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    parts = parts.select("leader", "b", "component", "bits", "text", "own", low, high)
+    most = int((1 - percent / 100 + MARGIN) * (1 - 2.0**-BITS) * BANDS * ROWS)
+
+    def link(table: pa.Table) -> pa.Table:
+        node, component, own = (table[c].to_numpy().copy() for c in ("b", "component", "own"))
+        one_block = table["low"][0].as_py() == table["high"][0].as_py()
+        src, dst = [], []
+        if (component != component[0]).any():
+            # bitwise_count takes the absolute value of signed integers.
+            bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+            sets = shingle_sets(table["text"].combine_chunks(), words)
+            for i in range(len(node) - 1):
+                unequal = bits[i] ^ bits[i + 1 :]
+                differing = np.bitwise_count(unequal[:, :PLANE] | unequal[:, PLANE:]).sum(1, dtype=np.int64)
+                open_pairs = (differing <= most) & (component[i + 1 :] != component[i])
+                for j in np.flatnonzero(open_pairs & (one_block | (own[i + 1 :] != own[i]))) + i + 1:
+                    if component[i] != component[j] and alike(sets[i], sets[j], percent):
+                        src.append(node[i])
+                        dst.append(node[j])
+                        component[component == component[j]] = component[i]
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    return parts.groupBy("leader", "low", "high").applyInArrow(link, "src long, dst long")
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union, and anything at all."""
+    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
+        return False
+    at = np.searchsorted(left, right)
+    shared = int((left[np.minimum(at, len(left) - 1)] == right).sum()) if len(left) else 0
+    return shared > 0 and 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -158,12 +155,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
 
     def work(batch: pa.RecordBatch) -> dict:
-        linked = []
         left, right = shingle_sets(batch["left"], words), shingle_sets(batch["right"], words)
-        for x, y in zip(left, right, strict=True):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
-        keep = pa.array(linked, pa.bool_())
+        keep = pa.array([alike(x, y, percent) for x, y in zip(left, right, strict=True)], pa.bool_())
         return {"src": batch["a"].filter(keep), "dst": batch["b"].filter(keep)}
 
     return map_slices(both.select("a", "b", "left", "right"), work, "src long, dst long")
@@ -220,14 +213,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = materialize(_confirmed(with_leader, texts, words, percent))
     nodes = buckets.select(F.col("b").alias("node"))
     joined = materialize(connected_components(nodes, links))
-    # Bands whose members are not one component yet: compare across components.
-    placed = buckets.join(joined.withColumnRenamed("node", "b"), "b").select("band", "b", "component")
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = materialize(placed.join(open_bands.select("band"), "band", "left_semi"))
-    placed = placed.join(unique.select(F.col("doc_id").alias("b"), "bits", "bands"), "b")
-    across = materialize(_across(placed, percent / 100 - MARGIN).join(with_leader, ["a", "b"], "left_anti"))
-    if not across.isEmpty():
-        more = materialize(_confirmed(across, texts, words, percent))
+    # Documents that share a leader but are not one component yet: look for links among them.
+    placed = buckets.join(joined.withColumnRenamed("node", "b"), "b").select("leader", "b", "component").distinct()
+    open_groups = placed.groupBy("leader").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    placed = materialize(placed.join(open_groups.select("leader"), "leader", "left_semi"))
+    if not placed.isEmpty():
+        described_b = unique.select(F.col("doc_id").alias("b"), "n_shingles", "bits")
+        placed = placed.join(described_b, "b").join(texts.withColumnRenamed("doc_id", "b"), "b")
+        more = materialize(_joining_links(placed, words, percent))
         joined = connected_components(nodes, links.unionByName(more))
     # From classes of equal sets back to all documents.
     classes = firsts.join(joined.withColumnRenamed("node", "first"), "first", "left")

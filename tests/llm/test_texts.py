@@ -112,22 +112,39 @@ def test_near_duplicates(docs, rows, words, block, monkeypatch):
     }
 
 
-def test_near_copies_meet_in_bands_that_an_unlike_document_leads(spark):
-    rng = np.random.default_rng(8)
-    sets = {}
-    for i in range(0, 90, 3):
-        own = rng.integers(0, 2**64, 440, np.uint64)
-        # Both members hold 360 hashes of their own pair's 440, so 82% are shared; the third document holds none of them.
-        sets |= {i: own[:400], i + 1: own[40:], i + 2: rng.integers(0, 2**64, 400, np.uint64)}
-    lows = {i: minhash.minima(s) for i, s in sets.items()}
-    keys = {i: minhash.band_keys(low) for i, low in lows.items()}
-    placed = []
-    for i in range(0, 90, 3):
-        for band in set(keys[i].tolist()) & set(keys[i + 1].tolist()):
-            placed += [(band, i + k, i + k, minhash.packed_bits(lows[i + k]).tolist(), keys[i + k].tolist()) for k in range(3)]
-    placed = spark.createDataFrame(placed, "band long, b long, component long, bits array<long>, bands array<long>")
-    found = minhash._across(placed, 0.8 - minhash.MARGIN).collect()
-    assert sorted((r.a, r.b) for r in found) == [(i, i + 1) for i in range(0, 90, 3)]
+def placed_group(spark, texts):
+    """The texts as one group of documents that no link has joined yet."""
+    rows = []
+    for i, s in enumerate(minhash.shingle_sets(pa.array(texts), 5)):
+        rows.append((0, i, i, len(s), minhash.packed_bits(minhash.minima(s)).tolist(), texts[i]))
+    return spark.createDataFrame(rows, "leader long, b long, component long, n_shingles long, bits array<long>, text string")
+
+
+def test_links_are_found_among_documents_that_differ_from_their_leader(spark):
+    texts = []
+    for i in range(30):
+        words = [f"w{i}x{k}" for k in range(444)]
+        # Both hold 360 shingles of their 440, so 82% are shared; the third document shares nothing.
+        texts += [" ".join(words[:404]), " ".join(words[40:]), " ".join(f"o{i}x{k}" for k in range(404))]
+    found = minhash._joining_links(placed_group(spark, texts), 5, 80).collect()
+    assert sorted((r.src, r.dst) for r in found) == [(i, i + 1) for i in range(0, 90, 3)]
+
+
+@pytest.mark.parametrize(("block", "most"), [(1024, 199), (64, 2000)])
+def test_a_large_group_of_near_copies_returns_fewer_links_than_members(spark, monkeypatch, block, most):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    rng = random.Random(9)
+    texts = []
+    for _ in range(200):
+        words = [f"w{k}" for k in range(300)]
+        words[rng.randrange(300)] = words[rng.randrange(300)] = "changed"
+        texts.append(" ".join(words))
+    links = minhash._joining_links(placed_group(spark, texts), 5, 80).collect()
+    assert 199 <= len(links) <= most
+    groups = Union(range(200))
+    for r in links:
+        groups.join(r.src, r.dst)
+    assert {groups.find(i) for i in range(200)} == {0}
 
 
 def test_substring_dedup(docs, rows):
@@ -253,7 +270,7 @@ def test_quality_tells_repetition_and_noise_from_text():
 def test_classifiers_without_labels(docs):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"), F.lit(1).alias("quality"))
     model = toxicity.fit_from_labels(docs, labels)
-    assert {r.score for r in toxicity.score_documents(docs, model, ["doc_id"]).collect()} == {0.0}
+    assert {r.score for r in docs.select(toxicity.toxicity_score(docs.sparkSession, model).alias("score")).collect()} == {0.0}
     table = quality.fit_from_labels(docs, labels)
     assert {r.score for r in quality.score_documents(docs, table).collect()} == {0.5}
 

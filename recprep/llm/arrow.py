@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 
@@ -19,13 +20,25 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
-def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow`` with ``work`` called on slices of bounded size; it returns the output columns."""
+def map_slices(df: DataFrame, work: Callable[..., dict], schema: StructType | str, setup: Callable | None = None) -> DataFrame:
+    """``df.mapInArrow`` with ``work`` called on slices of bounded size; it returns the output columns.
+
+    With ``setup``, each task calls it once and hands its result to every call
+    of ``work``.  Python workers live on from task to task, so the task drops
+    that result at its end and gives the memory back.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
+            if setup and not held:
+                held.append(setup())
             for part in slices(batch):
-                yield pa.RecordBatch.from_pydict(work(part))
+                yield pa.RecordBatch.from_pydict(work(part, *held))
+        if held:
+            held.clear()
+            gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

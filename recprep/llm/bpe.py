@@ -21,7 +21,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -166,11 +165,6 @@ class WordBpe:
         return " ".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> WordBpe:
-    return WordBpe(path)
-
-
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id, ids, decoded`` for every row: token ids and the text they decode to.
 
@@ -179,8 +173,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     ``text`` are ignored.
     """
 
-    def work(batch: pa.RecordBatch) -> dict:
-        bpe = load(path)
+    def work(batch: pa.RecordBatch, bpe: WordBpe) -> dict:
         found = [bpe.encode(t or "") for t in batch["text"].to_pylist()]
         ends = np.cumsum([0, *[len(ids) // 4 for ids, _ in found]]).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join([f[0] for f in found]), "<i4"))
@@ -188,7 +181,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         return {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), ids), "decoded": decoded}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_slices(docs.select("doc_id", "text"), work, f"doc_id {kind}, ids array<int>, decoded string")
+    return map_slices(docs.select("doc_id", "text"), work, f"doc_id {kind}, ids array<int>, decoded string", lambda: WordBpe(path))
 
 
 def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
@@ -198,8 +191,7 @@ def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
     same task, so that ids and decoded texts of the corpus are not moved.
     """
 
-    def work(batch: pa.RecordBatch) -> dict:
-        bpe = load(path)
+    def work(batch: pa.RecordBatch, bpe: WordBpe) -> dict:
         counts, ids_sha, text_sha = [], [], []
         for text in batch["text"].to_pylist():
             ids, decoded = bpe.encode(text or "")
@@ -211,7 +203,7 @@ def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_slices(docs.select("doc_id", "text"), work, schema)
+    return map_slices(docs.select("doc_id", "text"), work, schema, lambda: WordBpe(path))
 
 
 def bpe_roundtrip(spark, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -15,10 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recprep.llm.arrow import map_slices
 from recprep.llm.labelled import PER_LABEL, id_fold, labelled_sample
 from recprep.llm.words import Words, blocks, mix
 
@@ -163,29 +162,17 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, per_label: int = PER_LAB
     return fit([t or "" for t in sample["text"]], sample["label"].to_numpy())
 
 
-def score_documents(docs: DataFrame, model: Model, columns: list[str]) -> DataFrame:
-    """``columns`` of every row of ``docs`` with the ``score`` of its ``text``.
-
-    Null and empty texts score 0.  Repeated rows score alike.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def work(batch: pa.RecordBatch) -> dict:
-        kept = {f"c{i}": batch[f"c{i}"] for i in range(len(columns))}
-        return {**kept, "score": pa.array(score_column(shared.value, batch["text"]))}
-
-    types = [docs.schema[c].dataType.simpleString() for c in columns]
-    schema = ", ".join([*(f"c{i} {t}" for i, t in enumerate(types)), "score double"])
-    named = docs.select("text", *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
-    scored = map_slices(named, work, schema)
-    return scored.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(columns)], "score")
+def toxicity_score(session: SparkSession, model: Model, text: str = "text") -> Column:
+    """The score of a text column, 0 to 1, as an expression.  Null and empty texts score 0."""
+    shared = session.sparkContext.broadcast(model)
+    return F.arrow_udf(lambda texts: pa.array(score_column(shared.value, texts)), "double")(F.col(text))
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity score of every document; ``held_out`` marks documents whose labels were not learned."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = fit_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = score_documents(docs, model, ["doc_id"])
+    scored = docs.select("doc_id", toxicity_score(spark, model).alias("score"))
     return scored.select(
         "doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -18,7 +18,7 @@ from recprep.sources.stages import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half, learned from ``labels``."""
     model = toxicity.fit_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_documents(docs, model, docs.columns).where("score < 0.5").select(*docs.columns)
+    return docs.where(toxicity.toxicity_score(spark, model) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ link between groups is lost, and links never outnumber the members of a group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recprep.llm.arrow import map_slices
-from recprep.llm.words import blocks, mix, ngrams
+from recprep.llm.joining import alike, joining_links, shingle_sets
+from recprep.llm.words import mix
 from recprep.operators.components import connected_components
 from recprep.sources.stages import materialize
 
@@ -37,8 +39,6 @@ ROWS = 8
 BITS = 2
 PLANE = 8  # 64-bit integers that hold one bit of each minimum
 MARGIN = 0.11  # five standard errors of the estimate at the threshold
-BLOCK = 1024  # documents, and shingles, of a group that one task compares with as many others
-BLOCK_SHINGLES = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -76,19 +76,6 @@ def band_keys(low: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of every text; a text of fewer words has them all as one shingle."""
-    out = []
-    for block in blocks(column, lower=True):
-        found = ngrams(block.hashes, words)
-        at = 0
-        for n in block.counts.tolist():
-            own = found[at : at + n - words + 1] if n >= words else ngrams(block.hashes[at : at + n], n) if n else found[:0]
-            out.append(np.unique(own))
-            at += n
-    return out
-
-
 def estimate(left: Column, right: Column) -> Column:
     """Similarity of two packed signatures, corrected for bits that agree by chance."""
     differing = sum(
@@ -99,54 +86,21 @@ def estimate(left: Column, right: Column) -> Column:
     return (1 - differing / F.lit(float(BANDS * ROWS)) - chance) / (1 - chance)
 
 
-def _joining_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """``src, dst``: confirmed links inside the groups of ``placed`` that join different components.
+def _likely(least: float) -> Callable[[pa.Table], Callable[[int], np.ndarray]]:
+    """Which later rows of a group have an estimated similarity of at least ``least`` to a row."""
+    most = int((1 - least) * (1 - 2.0**-BITS) * BANDS * ROWS)
 
-    ``placed`` has ``leader, b, component, n_shingles, bits, text``; documents
-    with one leader are a group.  Pairs whose signatures are alike are confirmed
-    on their whole shingle sets where they meet, and pairs that earlier links
-    have joined are passed over, so a group returns fewer links than it has
-    members.  Large groups are cut into blocks, by members and by shingles, and
-    every pair of blocks is a group of its own.
-    """
-    sizes = placed.groupBy("leader").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
-    parts = placed.join(sizes.select("leader", blocks.alias("blocks")), "leader")
-    parts = parts.withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")))
-    parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    parts = parts.select("leader", "b", "component", "bits", "text", "own", low, high)
-    most = int((1 - percent / 100 + MARGIN) * (1 - 2.0**-BITS) * BANDS * ROWS)
-
-    def link(table: pa.Table) -> pa.Table:
-        node, component, own = (table[c].to_numpy().copy() for c in ("b", "component", "own"))
-        one_block = table["low"][0].as_py() == table["high"][0].as_py()
-        src, dst = [], []
-        if (component != component[0]).any():
-            # bitwise_count takes the absolute value of signed integers.
-            bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-            sets = shingle_sets(table["text"].combine_chunks(), words)
-            for i in range(len(node) - 1):
-                unequal = bits[i] ^ bits[i + 1 :]
-                differing = np.bitwise_count(unequal[:, :PLANE] | unequal[:, PLANE:]).sum(1, dtype=np.int64)
-                open_pairs = (differing <= most) & (component[i + 1 :] != component[i])
-                for j in np.flatnonzero(open_pairs & (one_block | (own[i + 1 :] != own[i]))) + i + 1:
-                    if component[i] != component[j] and alike(sets[i], sets[j], percent):
-                        src.append(node[i])
-                        dst.append(node[j])
-                        component[component == component[j]] = component[i]
-        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
-
-    return parts.groupBy("leader", "low", "high").applyInArrow(link, "src long, dst long")
-
-
-def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets share at least ``percent`` of their union, and anything at all."""
-    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
-        return False
-    at = np.searchsorted(left, right)
-    shared = int((left[np.minimum(at, len(left) - 1)] == right).sum()) if len(left) else 0
-    return shared > 0 and 100 * shared >= percent * (len(left) + len(right) - shared)
+    def of_group(table: pa.Table) -> Callable[[int], np.ndarray]:
+        # bitwise_count takes the absolute value of signed integers.
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(table.num_rows, -1)
+
+        def later(i: int) -> np.ndarray:
+            unequal = bits[i] ^ bits[i + 1 :]
+            return np.bitwise_count(unequal[:, :PLANE] | unequal[:, PLANE:]).sum(1, dtype=np.int64) <= most
+
+        return later
+
+    return of_group
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -218,9 +172,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     open_groups = placed.groupBy("leader").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     placed = materialize(placed.join(open_groups.select("leader"), "leader", "left_semi"))
     if not placed.isEmpty():
-        described_b = unique.select(F.col("doc_id").alias("b"), "n_shingles", "bits")
-        placed = placed.join(described_b, "b").join(texts.withColumnRenamed("doc_id", "b"), "b")
-        more = materialize(_joining_links(placed, words, percent))
+        signed = unique.select(F.col("doc_id").alias("b"), "n_shingles", "bits")
+        placed = placed.join(signed, "b").join(texts.withColumnRenamed("doc_id", "b"), "b")
+        placed = placed.withColumnsRenamed({"b": "node", "leader": "group"})
+        more = materialize(joining_links(placed, _likely(percent / 100 - MARGIN), words, percent))
         joined = connected_components(nodes, links.unionByName(more))
     # From classes of equal sets back to all documents.
     classes = firsts.join(joined.withColumnRenamed("node", "first"), "first", "left")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recprep.llm import bpe, line_dedup, minhash, mixing, quality, substring_dedup, token_counts, toxicity
+from recprep.llm import bpe, joining, line_dedup, minhash, mixing, quality, substring_dedup, token_counts, toxicity
 from recprep.llm.arrow import tokenizer_path
 from tests.llm.union import Union
 
@@ -98,7 +98,7 @@ def shingles(text, k):
 
 @pytest.mark.parametrize(("words", "block"), [(4, 1024), (5, 2)])
 def test_near_duplicates(docs, rows, words, block, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK", block)
+    monkeypatch.setattr(joining, "BLOCK", block)
     sets = {i: shingles(t, words) for i, t, *_ in rows}
     groups = Union(sets)
     for a in sets:
@@ -117,7 +117,7 @@ def placed_group(spark, texts):
     rows = []
     for i, s in enumerate(minhash.shingle_sets(pa.array(texts), 5)):
         rows.append((0, i, i, len(s), minhash.packed_bits(minhash.minima(s)).tolist(), texts[i]))
-    return spark.createDataFrame(rows, "leader long, b long, component long, n_shingles long, bits array<long>, text string")
+    return spark.createDataFrame(rows, "group long, node long, component long, n_shingles long, bits array<long>, text string")
 
 
 def test_links_are_found_among_documents_that_differ_from_their_leader(spark):
@@ -126,20 +126,20 @@ def test_links_are_found_among_documents_that_differ_from_their_leader(spark):
         words = [f"w{i}x{k}" for k in range(444)]
         # Both hold 360 shingles of their 440, so 82% are shared; the third document shares nothing.
         texts += [" ".join(words[:404]), " ".join(words[40:]), " ".join(f"o{i}x{k}" for k in range(404))]
-    found = minhash._joining_links(placed_group(spark, texts), 5, 80).collect()
+    found = joining.joining_links(placed_group(spark, texts), minhash._likely(0.8 - minhash.MARGIN), 5, 80).collect()
     assert sorted((r.src, r.dst) for r in found) == [(i, i + 1) for i in range(0, 90, 3)]
 
 
 @pytest.mark.parametrize(("block", "most"), [(1024, 199), (64, 2000)])
 def test_a_large_group_of_near_copies_returns_fewer_links_than_members(spark, monkeypatch, block, most):
-    monkeypatch.setattr(minhash, "BLOCK", block)
+    monkeypatch.setattr(joining, "BLOCK", block)
     rng = random.Random(9)
     texts = []
     for _ in range(200):
         words = [f"w{k}" for k in range(300)]
         words[rng.randrange(300)] = words[rng.randrange(300)] = "changed"
         texts.append(" ".join(words))
-    links = minhash._joining_links(placed_group(spark, texts), 5, 80).collect()
+    links = joining.joining_links(placed_group(spark, texts), minhash._likely(0.8 - minhash.MARGIN), 5, 80).collect()
     assert 199 <= len(links) <= most
     groups = Union(range(200))
     for r in links:

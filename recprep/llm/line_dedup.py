@@ -2,8 +2,10 @@
 
 Documents overlap if they share a line of some length.  Every line that repeats
 points each document holding it to one partner, the first document that holds
-it; so a line in a third of the corpus makes one pair per document, never all
-pairs, and is removed however many documents hold it.
+it, and so do every two long lines in a row; so a line in a third of the corpus
+makes one pair per document, never all pairs, and is removed however many
+documents hold it.  Exact copies of an earlier document are emptied without an
+alignment.
 
 The alignment is a patience diff: lines that are unique in both documents are
 matched in their longest common order, and the matches grow over equal lines
@@ -104,11 +106,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     hashed = materialize(
         docs.where("doc_id is not null and text is not null").select(
             "doc_id",
+            F.sha2("text", 256).alias("whole"),
             F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-            F.array_distinct(F.transform(long, lambda x: F.xxhash64(x))).alias("long_lines"),
+            F.transform(long, lambda x: F.xxhash64(x)).alias("long_lines"),
         )
     )
-    held = hashed.select("doc_id", F.explode("long_lines").alias("line"))
+    firsts = hashed.where("size(long_lines) > 0").groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = hashed.select("doc_id", "whole", F.size("lines").alias("n")).join(firsts.where("first < last"), "whole").where("doc_id > first")
+    copies = materialize(copies.select("doc_id", "whole", "n"))
+    emptied = copies.select("doc_id", F.sequence(F.lit(0), F.col("n") - 1).alias("removed"))
+    hashed = hashed.join(copies.select("doc_id", "whole"), ["doc_id", "whole"], "left_anti")
+    # A line's first holder may have it in other company, so two long lines in a row are looked up as well.
+    in_a_row = F.zip_with("long_lines", F.slice("long_lines", 2, F.greatest(F.size("long_lines"), F.lit(1))), lambda x, y: F.xxhash64(x, y))
+    held = hashed.select("doc_id", F.explode(F.array_distinct(F.concat("long_lines", in_a_row))).alias("line"))
     known = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     known = known.where("first < last").select("line", "first")
     pairs = held.join(known, "line").where("first < doc_id").select("doc_id", "first").distinct()
@@ -123,7 +133,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     aligned = map_slices(both.select("doc_id", "earlier", "later", "long_lines"), align, f"doc_id {kind}, removed array<int>")
     # At most one position per line of the document.
     single = aligned.select("doc_id", F.explode("removed").alias("at")).distinct()
-    return single.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("removed"))
+    found = single.groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("removed"))
+    return found.unionByName(emptied)
 
 
 def without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
@@ -136,21 +147,25 @@ def without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """All rows and columns of ``docs``; ``text`` without the removed lines, and their number as ``removed_lines``.
+def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, count: str = "removed_lines") -> DataFrame:
+    """All rows and columns of ``docs``; ``text`` without the removed lines, and their number as ``count``.
 
     A document that is common with earlier ones as a whole keeps an empty
-    text.  Null texts stay null.  Repeated rows with one id are the same
-    document and do not remove each other's lines.
+    text.  Null texts stay null, and rows without an id lose nothing.  Repeated
+    rows with one id are the same document: they do not remove each other's
+    lines, and each loses the lines that any of them loses.  A column of
+    ``docs`` that is named like ``count`` is replaced; all others may have any
+    name.  An empty table gives no rows.
     """
-    gone = repeated_lines(docs, min_words).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__gone"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("__id"), "left")
+    gone = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.flatten(F.collect_list("removed")).alias("gone"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id")
+    joined = rows.join(gone, "doc_id", "left")
     # Only texts that lose lines are sent to Python.
-    shortened = F.arrow_udf(without_lines, "string")(F.when(F.col("__gone").isNotNull(), F.col("text")), "__gone")
-    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(shortened)
-    number = F.when(F.col("__gone").isNull(), F.lit(0)).otherwise(F.size("__gone"))
-    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, number.alias("removed_lines"))
+    shortened = F.arrow_udf(without_lines, "string")(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(shortened)
+    number = F.when(F.col("gone").isNull(), F.lit(0)).otherwise(F.size(F.array_distinct("gone")))
+    columns = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != count]
+    return joined.select(*columns, number.alias(count))
 
 
 def document_line_dedup(spark, folder: str) -> DataFrame:

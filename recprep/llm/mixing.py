@@ -25,6 +25,11 @@ MAX_REPEATS = 3
 SLICES = 4096
 
 
+def words() -> Column:
+    """Number of words of ``text``, 0 for null texts."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
 def source_targets(sized: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``source, source_size, target``: the words each source gives to the mix.
 
@@ -68,9 +73,8 @@ def mix_copies(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0) -
     equal ids draw alike and count each for itself.  Empty tables give no
     rows.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = materialize(docs.select("doc_id", "source", size.alias("size"), key.alias("key")))
+    sized = materialize(docs.select("doc_id", "source", words().alias("size"), key.alias("key")))
     targets = source_targets(sized, max_repeats)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = materialize(
@@ -114,12 +118,18 @@ def mix_copies(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0) -
 
 
 def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, with their own columns."""
-    names = docs.columns
-    copies = mix_copies(docs, max_repeats, seed).where("copies > 0").select(F.col("doc_id").alias("__id"), "copies").distinct()
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
-    taken = taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(*[F.col(f"`{n}`") for n in names])
+    """The mix itself: the rows of ``docs``, each as often as ``mix_copies`` takes it, with their own columns.
+
+    Columns may have any name.  Of repeated rows with one id, source and size,
+    each is taken alike.
+    """
+    key = ["doc_id", "source", "size"]
+    copies = mix_copies(docs, max_repeats, seed).where("copies > 0").select(*key, "copies").distinct().alias("mix")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", words().alias("size")).alias("own")
+    same = [F.col(f"own.{c}").eqNullSafe(F.col(f"mix.{c}")) for c in key]
+    taken = rows.join(copies, same[0] & same[1] & same[2])
+    taken = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return taken.select(*[F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def source_mix(spark, folder: str) -> DataFrame:

@@ -188,6 +188,50 @@ def test_line_dedup_removes_a_line_that_very_many_documents_hold(spark):
     assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
 
 
+def test_line_dedup_finds_copies_whose_lines_stand_in_another_order_before(spark):
+    a, b, c = ("a line of five words", "another line of five words", "a third line of five words")
+    rows = [(1, f"{b}\n{a}"), (2, f"{a}\n{b}"), (3, f"{a}\n{b}"), (4, f"{c}\n{a}\n{b}"), (5, f"{a}\n{b}\nshort")]
+    got = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r.doc_id: r.text for r in got}
+    # The second document has one of two lines left: no order holds both.
+    assert texts.pop(2) in (a, b)
+    assert texts == {1: rows[0][1], 3: "", 4: c, 5: "short"}
+
+
+def test_line_dedup_empties_every_copy_of_an_earlier_text(spark):
+    rng = random.Random(12)
+    lines = [f"line number {i} of the set" for i in range(12)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 8))) for _ in range(60)]
+    rows = list(enumerate(texts + rng.sample(texts, 30)))
+    got = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.text == "" for r in got if r.doc_id >= 60)
+    first = {}
+    for i, text in rows:
+        assert text in first or text == first.setdefault(text, text)
+    kept = {r.doc_id: r.text for r in got}
+    for i, text in rows:
+        # What is left is a selection of the text's lines, in order, and none is left out that no earlier document has.
+        rest = iter(text.split("\n"))
+        assert not kept[i] or all(line in rest for line in kept[i].split("\n"))
+        earlier = {line for _, t in rows[:i] for line in t.split("\n")}
+        assert all(line in kept[i].split("\n") for line in text.split("\n") if line not in earlier)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(i % 40, f"some words of document {i % 37}\nand one line they all have " + "w " * (i % 9), "s" if i % 3 else None, i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n long")
+    for name in ("score", "removed_lines", "copies", "__id", "size", "row", "gone", "with.dot"):
+        docs = docs.withColumn(name, F.col("n"))
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
+    import corpus_pipeline
+
+    names = [n for n, _ in corpus_pipeline.STAGES]
+    for stage in ("line dedup", "near copies", "source mix"):
+        found = corpus_pipeline.STAGES[names.index(stage)][1](spark, docs, "")
+        assert found.columns == docs.columns and all(r.n == r.score == r.removed_lines == r["__id"] for r in found.collect())
+    assert mixing.mixed_documents(docs).count() == mixing.mix_copies(docs).agg(F.sum("copies")).first()[0]
+
+
 def test_patience_alignment_keeps_order():
     assert line_dedup.common_blocks([1, 2, 3, 4, 9], [4, 1, 2, 7, 3]) == [1, 2, 4]
     assert line_dedup.common_blocks([5, 5, 1, 5], [5, 1, 5, 5]) == [0, 1, 2]

@@ -3,6 +3,11 @@
 Toxic documents go, text that an earlier document holds already goes, one
 document of each group of near copies stays, the sources are mixed to their
 target weights, and what is left is encoded.
+
+Every stage keeps the columns of ``documents``, whatever others there are.
+Rows with a null text or without an id pass the first stages unchanged, and
+repeated rows with one id count as one document when copies are looked for.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,16 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the blocks that an earlier document has too; documents of which nothing is left go."""
-    cleaned = line_dedup.dedupe_lines(docs)
-    cleaned = cleaned.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    length = F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text").cast("bigint"))
-    return cleaned.withColumn("n_chars", length).select(*docs.columns)
+    count = "removed_lines"
+    while count in docs.columns:
+        count += "_"
+    cleaned = line_dedup.dedupe_lines(docs, count=count)
+    cleaned = cleaned.where((F.col(count) == 0) | (F.trim("text") != ""))
+    length = F.when(F.col(count) == 0, F.col("n_chars")).otherwise(F.length("text").cast("bigint"))
+    return cleaned.withColumn("n_chars", length).select(*[f"`{c}`" for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies."""
     dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

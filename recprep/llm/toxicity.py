@@ -26,8 +26,8 @@ EPOCHS = 20
 LEAST_STEPS = 600
 BATCH = 64
 RATE = 0.5
-SHRINK = 1e-3
-MIN_DOCUMENTS = 5
+SHRINK = 3e-4
+MIN_DOCUMENTS = 3
 BEGINNINGS = (4, 5, 6)
 START = -9.0
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))

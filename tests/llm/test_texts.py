@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -319,6 +320,24 @@ def test_classifiers_without_labels(docs):
     assert {r.score for r in quality.score_documents(docs, table).collect()} == {0.5}
 
 
+def test_labels_of_held_out_documents_are_not_learned(spark, tmp_path):
+    rng = random.Random(7)
+    rows = [(i, offensive(rng, i % 4 == 0) if i % 9 else None, "s") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = []
+    for flipped in (0, 1):
+        labels = []
+        for i, *_ in rows:
+            y, held = int(i % 4 == 0), zlib.crc32(str(i).encode())
+            labels.append((i, y ^ (flipped & (held % 3 == 1)), y ^ (flipped & (held % 5 == 0))))
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.mode("overwrite").parquet(f"{tmp_path}/labels.parquet")
+        toxic, good = toxicity.document_toxicity(spark, str(tmp_path)).collect(), quality.document_quality(spark, str(tmp_path)).collect()
+        assert {r.doc_id for r in toxic if r.held_out} == {i for i, *_ in rows if zlib.crc32(str(i).encode()) % 5 == 0}
+        assert {r.doc_id for r in good if r.held_out} == {i for i, *_ in rows if zlib.crc32(str(i).encode()) % 3 == 1}
+        found.append((sorted(toxic), sorted(good)))
+    assert found[0] == found[1]
+
+
 def test_empty_tables(spark, path):
     none = spark.createDataFrame([], SCHEMA)
     for found in (

@@ -13,10 +13,12 @@ from recprep.operators.cohort import qualifying_users
 from recprep.operators.components import bipartite_components
 from recprep.operators.encoding import bipartite_edges as _bipartite_edges
 from recprep.operators.encoding import indexed_baskets, number_users_and_items
+from recprep.operators.interactions import positive_pairs
+from recprep.operators.links import cross_domain_links
 from recprep.operators.stats import summary_columns
 from recprep.sources.stages import materialize
 from recprep.plans.cohorts import BASKETS_CTE, COMMON_USERS_CTE, INDEXED_CTE
-from recprep.plans.common import COHORT_MAX, COHORT_MIN, books_music_baskets, books_music_pairs
+from recprep.plans.common import COHORT_MAX, COHORT_MIN, books_music_baskets, books_music_pairs, reviews
 
 DOMAINS = (BOOKS, MUSIC)
 
@@ -226,3 +228,31 @@ def customer_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame
         "customer_id_index",
         "left",
     ).select("customer_id_index", F.coalesce("component", "customer_id_index").alias("component"))
+
+
+def cross_domain_item_links(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str = BOOKS.category,
+    target: str = MUSIC.category,
+    minimum: int = COHORT_MIN,
+    maximum: int = COHORT_MAX,
+) -> DataFrame:
+    """Which target products the common users like who like a given source product, with the lift over chance."""
+    pairs = positive_pairs(reviews(spark, tables_dir), [source, target])
+    users = qualifying_users(pairs, source, target, (minimum, maximum), (minimum, maximum))
+    return cross_domain_links(materialize(_cohort_reviews(pairs, users)), source, target)
+
+
+CROSS_DOMAIN_ITEM_LINKS_SQL = "WITH " + COMMON_USERS_CTE + """,
+held AS (SELECT * FROM positive_pairs WHERE customer_id IN (SELECT customer_id FROM cohort)),
+popularity AS (SELECT product_category, product_id, count(*) AS users FROM held GROUP BY ALL),
+links AS (
+  SELECT a.product_id AS source_product_id, b.product_id AS target_product_id, count(*) AS users
+  FROM held a JOIN held b USING (customer_id)
+  WHERE a.product_category = 'Books' AND b.product_category = 'Music' GROUP BY ALL)
+SELECT source_product_id, target_product_id, l.users, s.users AS source_users, t.users AS target_users,
+       l.users * (SELECT count(*) FROM cohort)::DOUBLE / (s.users * t.users) AS lift
+FROM links l JOIN popularity s ON s.product_category = 'Books' AND s.product_id = source_product_id
+JOIN popularity t ON t.product_category = 'Music' AND t.product_id = target_product_id
+"""

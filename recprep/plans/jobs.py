@@ -177,7 +177,8 @@ UNION ALL SELECT 'dataset_bin_split', t FROM triples
 """
 
 
-def _cohort_frames(pairs: DataFrame, source: str, target: str, minimum: int, maximum: int):
+def cohort_frames(pairs: DataFrame, source: str, target: str, minimum: int, maximum: int):
+    """Indexed common users, their pairs and the item dictionary of both domains."""
     qualified = cohort.qualifying_users(pairs, source, target, (minimum, maximum), (minimum, maximum))
     # Saved once: the users, the dictionaries and every written dataset read it.
     held = materialize(cohort.cohort_reviews(pairs, qualified))
@@ -185,6 +186,19 @@ def _cohort_frames(pairs: DataFrame, source: str, target: str, minimum: int, max
     return users, held, dictionary
 
 
+def cohort_datasets(pairs: DataFrame, source: str, target: str, minimum: int, maximum: int) -> dict[str, DataFrame]:
+    """The five datasets of a cross-domain cohort by name."""
+    users, held, dictionary = cohort_frames(pairs, source, target, minimum, maximum)
+    of = lambda frame, category: frame.where(F.col("product_category") == F.lit(category)).drop("product_category")
+    return {
+        "common_customer_ids": users,
+        "source_reviews": of(held, source),
+        "target_reviews": of(held, target),
+        "source_product_ids": of(dictionary, source),
+        "target_product_ids": of(dictionary, target),
+    }
+
+
 def _folder(source: str, target: str) -> str:
     return f"source={source}/target={target}"
 
@@ -201,18 +215,10 @@ def cross_domain_cohort_job(
     """Common users, both domains' cohort interactions and product dictionaries, under one pair folder."""
     root = f"{_root(spark, 'cross_domain', out_dir, tables_dir)}/{_folder(source, target)}"
     pairs = positive_pairs(reviews(spark, tables_dir), [source, target])
-    users, held, dictionary = _cohort_frames(pairs, source, target, minimum, maximum)
-    paths = {n: f"{root}/{n}" for n in ("common_customer_ids", "source_reviews", "target_reviews", "source_product_ids", "target_product_ids")}
-    write_stage(users, paths["common_customer_ids"])
-    for role, category in (("source", source), ("target", target)):
-        write_stage(
-            held.where(F.col("product_category") == F.lit(category)).select("customer_id", "product_id"),
-            paths[f"{role}_reviews"],
-        )
-        write_stage(
-            dictionary.where(F.col("product_category") == F.lit(category)).select("product_id", "product_id_index"),
-            paths[f"{role}_product_ids"],
-        )
+    datasets = cohort_datasets(pairs, source, target, minimum, maximum)
+    paths = {name: f"{root}/{name}" for name in datasets}
+    for name, frame in datasets.items():
+        write_stage(frame, paths[name])
     return row_counts(spark, paths)
 
 
@@ -238,7 +244,7 @@ def graph_edges_job(
     """Product edges (partitioned by domain) and customer edges per domain and combined."""
     root = f"{_root(spark, 'graph_edges', out_dir, tables_dir)}/{_folder(source, target)}"
     pairs = positive_pairs(reviews(spark, tables_dir), [source, target])
-    users, held, dictionary = _cohort_frames(pairs, source, target, minimum, maximum)
+    users, held, dictionary = cohort_frames(pairs, source, target, minimum, maximum)
     coded = materialize(held.join(users, "customer_id").join(dictionary, ["product_category", "product_id"]))
     paths = {n: f"{root}/{n}" for n in ("product_edges", "customer_edges_source", "customer_edges_target", "customer_edges")}
     items = graph.co_held_pairs(coded, ["product_category"], "customer_id_index", "product_id_index")

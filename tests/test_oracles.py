@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recprep.plans import cleaning, cohorts, graphs, jobs, pairs, profiles
+from recprep.plans import cleaning, cohorts, graphs, jobs, pairs, profiles, recommend, upkeep
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -38,6 +38,11 @@ CASES = {
     "cross_domain_cohort_job": (jobs.cross_domain_cohort_job, jobs.CROSS_DOMAIN_COHORT_JOB_SQL),
     "graph_edges_job": (jobs.graph_edges_job, jobs.GRAPH_EDGES_JOB_SQL),
     "domain_pair_export_job": (jobs.domain_pair_export_job, jobs.DOMAIN_PAIR_EXPORT_JOB_SQL),
+    "corpus_ingest_job": (upkeep.corpus_ingest_job, upkeep.CORPUS_INGEST_JOB_SQL),
+    "cohort_refresh_job": (upkeep.cohort_refresh_job, upkeep.COHORT_REFRESH_JOB_SQL),
+    "cohort_bounds_sweep": (profiles.cohort_bounds_sweep, profiles.COHORT_BOUNDS_SWEEP_SQL),
+    "cross_domain_item_links": (graphs.cross_domain_item_links, graphs.CROSS_DOMAIN_ITEM_LINKS_SQL),
+    "recommendation_scoring_job": (recommend.recommendation_scoring_job, recommend.RECOMMENDATION_SCORING_JOB_SQL),
     "corpus_stats": (profiles.corpus_stats, profiles.CORPUS_STATS_SQL),
     "domain_coverage": (profiles.domain_coverage, profiles.DOMAIN_COVERAGE_SQL),
     "matrix_density": (profiles.matrix_density, profiles.MATRIX_DENSITY_SQL),

@@ -161,7 +161,9 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS, count: str = "remo
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id")
     joined = rows.join(gone, "doc_id", "left")
     # Only texts that lose lines are sent to Python.
-    shortened = F.arrow_udf(without_lines, "string")(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone")
+    # A filter on the new text would have it computed twice if the function counted as deterministic.
+    shorten = F.arrow_udf(without_lines, "string").asNondeterministic()
+    shortened = shorten(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(shortened)
     number = F.when(F.col("gone").isNull(), F.lit(0)).otherwise(F.size(F.array_distinct("gone")))
     columns = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != count]

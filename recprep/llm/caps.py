@@ -79,8 +79,29 @@ def _valid_unit(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray | None]]:
     return np.array([x is not None for x in out], bool), out
 
 
+def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places the smallest one reachable over the pairs ``a, b``."""
+    low = np.arange(n)
+    while True:
+        least = np.minimum(low[a], low[b])
+        new = low.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
 def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
-    """``src, dst`` with ``src < dst``: pairs of ``node, unit`` rows whose cosine is at least ``cosine``, each once."""
+    """``src, dst, links``: what every cap tells about its ``node, unit, copies`` rows.
+
+    Rows are linked if their cosine is at least ``cosine``; every such pair is
+    counted in one cap.  A row of the result says how many vectors are linked
+    with ``src`` there, copies included, and joins it to ``dst``, the smallest row
+    reachable over the pairs of that cap.  So a cap returns no more rows than it
+    holds, however many pairs there are.
+    """
 
     def deal(batch: pa.RecordBatch) -> dict:
         units = batch["unit"].to_pylist()
@@ -109,6 +130,7 @@ def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
         code, word = divmod(group["word"][0].as_py(), CODEWORDS)
         node, own = group["node"].to_numpy(), group["own"].to_numpy()
         two_blocks = group["low"][0].as_py() != group["high"][0].as_py()
+        copies = group["copies"].to_numpy()
         x = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(len(node), -1)
         first, second = scores(x, code)
         holds = first[:, word, None] + second >= 0
@@ -130,10 +152,12 @@ def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
             used, where = np.unique(np.concatenate([a, b]), return_inverse=True)
             new = ~_shared_before(x[used], where[: len(a)], where[len(a) :], code, word)
             a, b = a[new], b[new]
-        low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
-        return pa.table({"src": pa.array(low, pa.int64()), "dst": pa.array(high, pa.int64())})
+        links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+        linked = np.flatnonzero(links)
+        dst = node[smallest_reachable(len(node), a, b)[linked]]
+        return pa.table({"src": pa.array(node[linked]), "dst": pa.array(dst), "links": pa.array(links[linked].astype(np.int64))})
 
-    return caught.groupBy("size", "word", "low", "high").applyInArrow(verify, "src long, dst long")
+    return caught.groupBy("size", "word", "low", "high").applyInArrow(verify, "src long, dst long, links long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -143,7 +167,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     are null, empty or zero, or hold null or non-finite components, link with
     nothing, and so do vectors of different lengths.  Rows without an id are
     left out; repeated rows with one id count as one vector, the smallest.
-    Equal vectors are compared once and counted as often as they occur.
+    Equal vectors are compared once and counted as often as they occur.  Other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def normalise(batch: pa.RecordBatch) -> dict:
@@ -155,9 +180,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     units = materialize(units.withColumn("same", F.sha2("unit", 256)))
     classes = units.where("unit is not null").groupBy("same")
     classes = materialize(classes.agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")))
-    links = materialize(embedding_links(classes.select("node", "unit"), cosine))
-    ends = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    others = ends.join(classes.select(F.col("node").alias("dst"), "copies"), "dst").groupBy("src").agg(F.sum("copies").alias("others"))
+    links = materialize(embedding_links(classes.select("node", "unit", "copies"), cosine))
+    others = links.groupBy("src").agg(F.sum("links").alias("others"))
     joined = connected_components(classes.select("node"), links)
     told = classes.drop("unit").join(joined, "node").join(others.withColumnRenamed("src", "node"), "node", "left")
     told = told.select("same", "component", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from recprep.sources.stages import materialize
 
 CANDIDATES = 8192
-QUERIES = 1024
+QUERIES = 16_384  # every candidate is sent to each block of queries, so these are as large as memory allows
 STEP = 32
 
 

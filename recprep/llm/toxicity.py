@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recprep.llm.arrow import map_slices
 from recprep.llm.labelled import PER_LABEL, id_fold, labelled_sample
 from recprep.llm.words import Words, blocks, mix
 
@@ -146,6 +147,8 @@ def offending_sentences(model: Model, text: str | None, least: float = 0.5) -> l
     out = []
     for block in _blocks(pa.array([text], pa.string())):
         buckets, at, first, _ = sentences(block)
+        if not len(first):
+            continue
         p = _chance(_logit(model, buckets, at))
         last = np.append(first[1:], len(block.starts)) - 1
         out += [
@@ -168,6 +171,32 @@ def toxicity_score(session: SparkSession, model: Model, text: str = "text") -> C
     return F.arrow_udf(lambda texts: pa.array(score_column(shared.value, texts)), "double")(F.col(text))
 
 
+def toxic_sentences(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """``doc_id, place, sentence, score``: the offending sentences of every text, numbered from 0.
+
+    These are the sentences whose own probability is at least ``least``.
+    Repeated rows are searched each for itself; null texts have none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(batch: pa.RecordBatch) -> dict:
+        found = [
+            (i, place, *sentence)
+            for i, text in enumerate(batch["text"].to_pylist())
+            for place, sentence in enumerate(offending_sentences(shared.value, text, least))
+        ]
+        rows, places, sentences, scores = zip(*found, strict=True) if found else ((), (), (), ())
+        return {
+            "doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())),
+            "place": pa.array(places, pa.int32()),
+            "sentence": pa.array(sentences, pa.string()),
+            "score": pa.array(scores, pa.float64()),
+        }
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_slices(docs.select("doc_id", "text"), work, f"doc_id {kind}, place int, sentence string, score double")
+
+
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity score of every document; ``held_out`` marks documents whose labels were not learned."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

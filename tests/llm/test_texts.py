@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -78,6 +79,15 @@ def test_encoded_documents(docs, rows, tokenizer, path):
         assert got[i].ids == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_digests_of_the_encoding(docs, rows, tokenizer, path):
+    got = {r.doc_id: tuple(r)[1:] for r in bpe.encoded_digests(docs, path).collect()}
+    for i, text, *_ in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        packed = b"".join(t.to_bytes(4, "little") for t in ids)
+        assert got[i] == (len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+
+
 def test_token_counts(docs, rows, tokenizer, path):
     got = {r.doc_id: r for r in token_counts.count_tokens(docs, path).collect()}
     for i, text, *_ in rows:
@@ -302,6 +312,16 @@ def test_toxicity_finds_documents_and_sentences():
     assert len(found) > 140 and all("zork" in s or "blarg" in s for s in found)
 
 
+def test_offending_sentences_of_a_table(spark):
+    rng = random.Random(5)
+    labels = np.array([i % 4 == 0 for i in range(600)], int)
+    model = toxicity.fit([offensive(rng, y) for y in labels], labels)
+    texts = [offensive(rng, i < 5) for i in range(10)] + [None, "", "the cat. " * 20_000 + "a zork is here. the sun"]
+    found = toxicity.toxic_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert {*range(5), 12} >= {r.doc_id for r in found} >= {12} and len(found) >= 5
+    assert all(r.place == 0 and re.search("zork|blarg", r.sentence) and r.score >= 0.5 for r in found)
+
+
 def test_quality_tells_repetition_and_noise_from_text():
     rng = random.Random(6)
     good = [offensive(rng, False) for _ in range(200)]

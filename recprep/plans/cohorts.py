@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recprep.domains import BOOKS, MUSIC
 from recprep.operators import cohort as ops
-from recprep.operators.encoding import basket_dictionary, basket_items, extend_dictionary
+from recprep.operators.encoding import SEED, basket_dictionary, basket_items, extend_dictionary
 from recprep.operators.encoding import indexed_baskets as _indexed_baskets
 from recprep.operators.encoding import user_bins as _user_bins
 from recprep.operators.indexing import index_ids
@@ -177,9 +177,9 @@ indexed AS (
 INDEXED_BASKETS_SQL = "WITH " + INDEXED_CTE + "\nSELECT * FROM indexed"
 
 
-def user_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_bins(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """``customer_id, bin`` for every basket user: a uniform fold 0-9 keyed by id and seed."""
-    return _user_bins(books_music_baskets(spark, tables_dir))
+    return _user_bins(books_music_baskets(spark, tables_dir), seed)
 
 
 USER_BINS_SQL = "WITH " + BASKETS_CTE + """

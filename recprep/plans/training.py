@@ -29,9 +29,9 @@ def negative_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled(spark, tables_dir)[1]
 
 
-def training_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Books ``(user, positive, negative)`` triples with ``bin`` and a per-positive ``split``."""
-    return ops.training_triples(negative_samples(spark, tables_dir), BOOKS)
+def training_triples(spark: SparkSession, tables_dir: str, domain: str = BOOKS.category) -> DataFrame:
+    """``(user, positive, negative)`` triples of Books or Music with ``bin`` and a per-positive ``split``."""
+    return ops.training_triples(negative_samples(spark, tables_dir), {d.category: d for d in (BOOKS, MUSIC)}[domain])
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,26 @@ def test_triples_and_holdout(spark, sampled):
     assert folds.where(~F.col("fold").between(0, 9)).count() == 0
 
 
+def test_row_folds_are_uniform_and_vary_within_a_positive(spark):
+    from recprep.operators.training import row_folds
+
+    rows = spark.range(30_000).selectExpr("id % 20 AS user", "int(id / 1500) AS positive", "id AS negative")
+    folds = row_folds(rows)
+    counts = {r.fold: r["count"] for r in folds.groupBy("fold").count().collect()}
+    assert set(counts) == set(range(10)) and all(abs(c - 3000) < 260 for c in counts.values())
+    within = folds.groupBy("user", "positive").agg(F.count_distinct("fold").alias("folds"))
+    assert within.agg(F.min("folds")).first()[0] >= 8
+    assert sorted(folds.collect()) == sorted(row_folds(rows.repartition(3)).collect())
+
+
+def test_non_null_counts_leave_nulls_out(spark):
+    from recprep.operators.stats import non_null_counts
+
+    rows = spark.createDataFrame([(1, None, [1]), (None, None, []), (3, "", None), (3, "x", None)], "a int, b string, c array<int>")
+    assert {tuple(r) for r in non_null_counts(rows).collect()} == {("a", 3), ("b", 2), ("c", 2)}
+    assert {tuple(r) for r in non_null_counts(rows.limit(0), ["b"]).collect()} == {("b", 0)}
+
+
 def test_bins_uniform(spark):
     users = spark.range(20000).select(F.col("id").cast("string").alias("customer_id"))
     from recprep.operators.encoding import user_bins

@@ -158,9 +158,11 @@ def test_a_large_group_of_near_copies_returns_fewer_links_than_members(spark, mo
     assert {groups.find(i) for i in range(200)} == {0}
 
 
-def test_substring_dedup(docs, rows):
+@pytest.mark.parametrize("bits", [64, 6])
+def test_substring_dedup(docs, rows, bits):
+    # With few bits, unequal windows share hashes all the time.
     first = {}
-    got = {r.doc_id: r for r in substring_dedup.dedupe_substrings(docs).collect()}
+    got = {r.doc_id: r for r in substring_dedup.dedupe_substrings(docs, mask=(1 << bits) - 1).collect()}
     for i, text, *_ in rows:
         w = WORD.findall(text or "")
         keep = [True] * len(w)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from recprep.plans import cohorts, jobs
+from recprep.plans import cohorts, jobs, training
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -36,3 +36,13 @@ def test_popular_baskets_and_training_job_with_baskets_present(spark):
     assert_same(cohorts.popular_dense_baskets(spark, where), duck(where), cohorts.POPULAR_DENSE_BASKETS_SQL, columns=False)
     report = jobs.training_data_job(spark, where, out_dir=tempfile.mkdtemp(prefix="recprep-job-"))
     assert_same(report, duck(where), jobs.TRAINING_DATA_JOB_SQL, columns=False)
+
+
+def test_triples_of_music_and_bins_of_another_seed(spark):
+    where = tables_dir("sf0.1")
+    samples = training.negative_samples(spark, where).collect()
+    rows = training.training_triples(spark, where, "Music").groupBy("user").count().collect()
+    want = {r.customer_id_index: len(r.music_id_indexes) * len(r.negative_music) for r in samples}
+    assert {r.user: r["count"] for r in rows} == {u: n for u, n in want.items() if n} != {}
+    bins = [sorted(cohorts.user_bins(spark, where, *seed).collect()) for seed in ((), (1,), (2,))]
+    assert bins[0] == bins[1] != bins[2]

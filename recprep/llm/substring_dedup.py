@@ -171,6 +171,18 @@ def _by_words(docs: DataFrame, spans: DataFrame, window: int, mask: int) -> Data
     return told.join(firsts, "digest").where("doc_id > first").select("doc_id", "place", "windows")
 
 
+def _with_source(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key several documents have, with the ``first`` of them, the ``source`` place there, and the range of ``content``.
+
+    All of it comes from one shuffle by the key, so that texts are read once.
+    """
+    alike = Window.partitionBy(key)
+    ends = {"first": F.min("doc_id"), "last": F.max("doc_id"), "least": F.min("content"), "most": F.max("content")}
+    rows = rows.withColumns({name: value.over(alike) for name, value in ends.items()}).where("first < last")
+    source = F.min(F.when(F.col("doc_id") == F.col("first"), F.col("place"))).over(alike)
+    return rows.withColumn("source", source)
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, mask: int = ALL_BITS) -> DataFrame:
     """``doc_id, place, windows``: runs of windows that also start in a document with a smaller id.
 
@@ -190,18 +202,18 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, mask: int = ALL_BITS
         }
 
     found = map_slices(docs, find, "doc_id long, place long, anchor long, content long")
-    met = found.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") < F.max("content")).alias("branches")
+    hits = _with_source(found, "anchor").withColumn("branches", F.col("least") < F.col("most")).where("branches or doc_id > first")
+    hits = hits.select(
+        "doc_id",
+        F.shiftright("place", 4).alias("place"),
+        F.col("place").bitwiseAND(F.lit(15)).alias("windows"),
+        "branches",
+        "first",
+        F.shiftright("source", 4).alias("source"),
     )
-    met = met.where("first < last").select("anchor", "first", "branches")
-    own_place = F.min(F.when(F.col("doc_id") == F.col("first"), F.col("place")))
-    hits = found.select("anchor", "doc_id", "place").join(met, "anchor")
-    hits = hits.withColumn("source", own_place.over(Window.partitionBy("anchor"))).where("branches or doc_id > first")
-    hits = materialize(hits.select("doc_id", F.shiftright("place", 4).alias("place"), F.col("place").bitwiseAND(F.lit(15)).alias("windows"), "branches", "first", F.shiftright("source", 4).alias("source")))
-    single = materialize(_edges(_at(docs, hits.where("branches")), window, mask))
-    firsts = single.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    single = single.join(firsts.where("first < last").select("edge", "first"), "edge")
-    single = single.withColumn("source", own_place.over(Window.partitionBy("edge"))).where("doc_id > first")
+    hits = materialize(hits)
+    single = _edges(_at(docs, hits.where("branches")), window, mask).withColumn("content", F.lit(0))
+    single = _with_source(single, "edge").where("doc_id > first")
     columns = ["doc_id", "place", "windows", "first", "source"]
     repeated = hits.where("not branches").select(*columns).unionByName(single.withColumn("windows", F.lit(1).cast("bigint")).select(*columns))
     spans = materialize(_compacted(repeated))

@@ -345,36 +345,51 @@ EXPORT_OUTPUTS = (
 )
 
 
+def export_pairs(reviews_df: DataFrame, settings: DataFrame, root: str) -> DataFrame:
+    """Write the eight datasets of every pair in ``settings`` to ``root/pair_id=<id>/output=<name>``.
+
+    One write per dataset serves all pairs and replaces only the folders of
+    these pairs.  A dataset without rows is written by itself, as an empty one,
+    so that nothing of an earlier run stays.  Returns ``pair_id, output, rows``,
+    also for empty datasets.
+    """
+    spark = reviews_df.sparkSession
+    frames = pair_frames(reviews_df, settings)
+    counts = None
+    for name in EXPORT_OUTPUTS:
+        tagged = frames[name].withColumn("output", F.lit(name))
+        # Files of one pair each; large pairs are dealt to several tasks.
+        writer = tagged.hint("rebalance", "pair_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("pair_id", "output").parquet(root)
+        one = tagged.groupBy("pair_id", "output").agg(F.count(F.lit(1)).alias("rows"))
+        counts = one if counts is None else counts.unionByName(one)
+    every = settings.select("pair_id", F.explode(F.array(*[F.lit(n) for n in EXPORT_OUTPUTS])).alias("output"))
+    report = materialize(
+        every.join(counts, ["pair_id", "output"], "left").select(
+            F.col("pair_id").cast("bigint").alias("pair_id"), "output", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+        )
+    )
+    for empty in report.where("rows = 0").collect():
+        nothing = spark.createDataFrame([], frames[empty.output].drop("pair_id").schema)
+        write_stage(nothing, f"{root}/pair_id={empty.pair_id}/output={empty.output}")
+    return report
+
+
 def domain_pair_export_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, pair_ids=None
 ) -> DataFrame:
     """For every configured pair (or those in ``pair_ids``), write its eight datasets under ``pair_id=<id>``.
 
-    The datasets of all selected pairs are computed together (see
-    :func:`pair_frames`); each pair's folder is then written from the saved
-    rows, so rerunning one pair replaces that folder and leaves the others.
-    Returns ``pair_id, output, rows``; a pair with an empty cohort reports
-    zero rows for every output.
+    All selected pairs are computed and written together (see
+    :func:`pair_frames` and :func:`export_pairs`); rerunning one pair replaces
+    its folder and leaves the others.  Returns ``pair_id, output, rows``; a
+    pair with an empty cohort reports zero rows for every output.
     """
     root = _root(spark, "domain_pairs", out_dir, tables_dir)
     settings = domain_pairs(spark, tables_dir)
     if pair_ids is not None:
         settings = settings.where(F.col("pair_id").isin(list(pair_ids)))
-    selected = [r.pair_id for r in settings.select("pair_id").orderBy("pair_id").collect()]
-    if not selected:
-        return spark.createDataFrame([], "pair_id bigint, output string, rows bigint")
-    frames = pair_frames(reviews(spark, tables_dir), settings)
-    reports = []
-    for pair_id in selected:
-        paths = {name: f"{root}/pair_id={pair_id}/{name}" for name in EXPORT_OUTPUTS}
-        for name in EXPORT_OUTPUTS:
-            frame = frames[name]
-            write_stage(frame.where(F.col("pair_id") == F.lit(pair_id)).drop("pair_id"), paths[name])
-        reports.append(row_counts(spark, paths).select(F.lit(pair_id).cast("bigint").alias("pair_id"), "output", "rows"))
-    out = reports[0]
-    for rep in reports[1:]:
-        out = out.unionByName(rep)
-    return out
+    return export_pairs(reviews(spark, tables_dir), settings, root)
 
 
 DOMAIN_PAIR_EXPORT_JOB_SQL = "WITH " + PAIR_BASKETS_CTE + """,

@@ -57,10 +57,10 @@ def test_domain_pair_export_reruns_one_pair(spark, out):
     rows = {(r.pair_id, r.output): r.rows for r in report.collect()}
     assert {p for p, _ in rows} == {1, 2, 3, 4, 5, 6}
     assert all(len([o for p, o in rows if p == pid]) == 8 for pid in range(1, 7))
-    before = sorted(os.listdir(f"{out}/pair_id=3/common_customer_ids"))
+    before = sorted(os.listdir(f"{out}/pair_id=3/output=common_customer_ids"))
     again = jobs.domain_pair_export_job(spark, where, out_dir=out, pair_ids=[1])
     assert {(r.pair_id, r.output): r.rows for r in again.collect()} == {k: v for k, v in rows.items() if k[0] == 1}
-    assert sorted(os.listdir(f"{out}/pair_id=3/common_customer_ids")) == before
+    assert sorted(os.listdir(f"{out}/pair_id=3/output=common_customer_ids")) == before
 
 
 def test_stage_roundtrip_files(spark, out):

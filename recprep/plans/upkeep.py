@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +10,12 @@ from recprep.operators.corpus import flag_reviews
 from recprep.operators.interactions import positive_pairs
 from recprep.plans.common import COHORT_MAX, COHORT_MIN, products, reviews
 from recprep.plans.jobs import cohort_datasets
-from recprep.sources.stages import job_dir, materialize, write_stage
+from recprep.sources.stages import job_dir, materialize, stored_rows, write_stage
 
 CUTOFF = "2015-01-01 00:00:00"
 PAIRS = "product_category string, customer_id string, product_id string"
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The rows of a dataset, none if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def ingest_delivery(delivery: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
     """Take a delivery of raw reviews into the corpus under ``root`` and report on it per category.
 
@@ -46,7 +35,7 @@ def ingest_delivery(delivery: DataFrame, catalog: DataFrame, root: str) -> DataF
         "accepted": judged.where(F.col("reason").isNull()).drop("reason"),
         "rejected": judged.where(F.col("reason").isNotNull()),
     }
-    known = [_stored(spark, f"{root}/{name}", frame.schema).select("review_id") for name, frame in outputs.items()]
+    known = [stored_rows(spark, f"{root}/{name}", frame.schema).select("review_id") for name, frame in outputs.items()]
     known = materialize(known[0].unionByName(known[1]))
     for name, frame in outputs.items():
         new = frame.join(known, "review_id", "left_anti").select(*frame.columns)
@@ -103,7 +92,7 @@ def store_cohort(arrived: DataFrame, root: str, source: str, target: str, minimu
     know of old reviews, also of users who are not in the cohort yet.
     """
     write_stage(positive_pairs(arrived, [source, target]).withColumn("part", F.lit("first")), f"{root}/pairs", partition_by="part")
-    known = _stored(arrived.sparkSession, f"{root}/pairs", PAIRS).drop("part")
+    known = stored_rows(arrived.sparkSession, f"{root}/pairs", PAIRS).drop("part")
     for name, frame in cohort_datasets(known, source, target, minimum, maximum).items():
         write_stage(frame, f"{root}/{name}")
 
@@ -135,7 +124,7 @@ def refresh_cohort(later: DataFrame, root: str, source: str, target: str, minimu
     as a whole.
     """
     spark = later.sparkSession
-    known = _stored(spark, f"{root}/pairs", PAIRS).drop("part")
+    known = stored_rows(spark, f"{root}/pairs", PAIRS).drop("part")
     fresh = materialize(positive_pairs(later, [source, target]).join(known, known.columns, "left_anti"))
     after = {n: materialize(f) for n, f in cohort_datasets(known.unionByName(fresh), source, target, minimum, maximum).items()}
     report = materialize(_changes({name: spark.read.parquet(f"{root}/{name}") for name in COHORT_KEYS}, after))

@@ -94,6 +94,16 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of a dataset, none if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stage_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Parquet output (its ``_SUCCESS`` marker exists)."""
     try:

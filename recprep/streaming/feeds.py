@@ -8,9 +8,11 @@ its last committed micro-batch.
 Aggregates run in update mode and publish each micro-batch's changed rows
 through ``foreachBatch`` into a changelog table, one folder per batch id,
 written with overwrite: a replayed batch replaces its own folder, so
-nothing is counted twice.  The current table is the latest row per key
-across the changelog (:func:`compact`).  Deduplicating streams append
-through the exactly-once file sink.
+nothing is counted twice.  Every few batches the changes are folded into a
+full table, so that the current table (:func:`current_table`) is read from
+the last fold and the few batches since, whatever the feed's age.  Batches
+before the last fold are not read again and may be deleted by their owner.
+Deduplicating streams append through the exactly-once file sink.
 
 State grows with the distinct keys a view must remember (review ids,
 customer-product pairs); on a cluster, use the RocksDB state store
@@ -23,12 +25,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from recprep.operators.interactions import is_positive
-from recprep.sources.stages import lasting_dir
+from recprep.sources.stages import lasting_dir, stored_rows
 
 BATCH = "batch_id"
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+FOLD_EVERY = 16  # batches between two full tables
 
 
 def feed_path(source: str) -> str:
@@ -56,38 +60,51 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return lasting_dir(spark, "streams", name, source)
 
 
-def publish_changes(
-    df: DataFrame, table: str, checkpoint: str, processing_time: str | None = None
-) -> StreamingQuery:
-    """Start an update-mode query that writes each batch's changed rows to ``table/batch_id=<n>``.
+def folded_upto(spark: SparkSession, root: str) -> int:
+    """The last batch that the newest full table under ``root`` covers; -1 before the first one."""
+    folds = stored_rows(spark, f"{root}/folds", "upto bigint")
+    return folds.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+
+
+def current_table(spark: SparkSession, root: str, keys, schema: StructType) -> DataFrame:
+    """Latest row per key: the newest full table, replaced by the changes of later batches."""
+    upto = folded_upto(spark, root)
+    logged = StructType([*schema, StructField(BATCH, LongType())])
+    rows = stored_rows(spark, f"{root}/changes", logged).where(F.col(BATCH) > upto)
+    if upto >= 0:
+        full = spark.read.schema(schema).parquet(f"{root}/full/upto={upto}")
+        rows = rows.unionByName(full.withColumn(BATCH, F.lit(upto).cast("bigint")))
+    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    return rows.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).drop("__r", BATCH)
+
+
+def publish_changes(df: DataFrame, root: str, keys, processing_time: str | None = None) -> StreamingQuery:
+    """Start an update-mode query that writes each batch's changed rows to ``root/changes/batch_id=<n>``.
+
+    Every ``FOLD_EVERY`` batches the current table is written in full.  It
+    counts only once ``root/folds`` names it, which is written last: a query
+    stopped in between goes on with the table before and repeats the batch.
 
     By default the query processes what is available and stops; with
     ``processing_time`` (for example ``"1 minute"``) it keeps running and
     publishes on that schedule.
     """
 
+    schema = df.schema
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1 and folded_upto(spark, root) < batch_id:
+            current_table(spark, root, keys, schema).write.mode("overwrite").parquet(f"{root}/full/upto={batch_id}")
+            spark.range(batch_id, batch_id + 1, 1, 1).toDF("upto").write.mode("append").parquet(f"{root}/folds")
 
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     return writer.trigger(availableNow=True).start()
 
 
-def compact(spark: SparkSession, table: str, keys, schema=None) -> DataFrame:
-    """Latest row per key across a changelog table (highest batch id wins)."""
-    try:
-        log = spark.read.parquet(table)
-    except AnalysisException:
-        # No micro-batch has published anything yet.
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).drop("__r", BATCH)
-
-
 def run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -101,8 +118,8 @@ def _liked(feed: DataFrame) -> DataFrame:
 def _changelog_view(spark, name: str, source: str, build, keys, files_per_batch=None) -> DataFrame:
     root = stream_dir(spark, name, source)
     stream = build(review_feed(spark, source, files_per_batch))
-    run(publish_changes(stream, f"{root}/changes", f"{root}/checkpoint"))
-    return compact(spark, f"{root}/changes", keys, schema=stream.schema)
+    run(publish_changes(stream, root, keys))
+    return current_table(spark, root, keys, stream.schema)
 
 
 def positive_interactions(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

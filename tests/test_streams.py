@@ -82,3 +82,27 @@ def test_quarantine_and_main_split_the_distinct_feed(spark):
     distinct = spark.read.parquet(f"{where}/reviews.parquet").select("review_id").distinct().count()
     assert late.count() + main.count() == distinct
     assert late.select("review_id").intersect(main.select("review_id")).count() == 0
+
+
+def test_folded_changes_are_not_read_again(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "FOLD_EVERY", 3)
+    feed = tempfile.mkdtemp(prefix="recprep-feed-") + "/feed"
+    reviews = spark.read.parquet(f"{tables_dir('sf0.01')}/reviews.parquet")
+    parts = reviews.randomSplit([1.0] * 8, seed=3)
+    for part in parts[:4]:
+        part.coalesce(1).write.mode("append").parquet(feed)
+    feeds.item_popularity(spark, feed, files_per_batch=1)
+    root = feeds.stream_dir(spark, "item_popularity", feed)
+    assert feeds.folded_upto(spark, root) == 2
+    for part in parts[4:]:
+        part.coalesce(1).write.mode("append").parquet(feed)
+    table = feeds.item_popularity(spark, feed, files_per_batch=1)
+    assert feeds.folded_upto(spark, root) == 5
+    read = table.inputFiles()
+    assert any("/full/upto=5/" in f for f in read)
+    liked = reviews.where("star_rating > 3 and customer_id is not null and product_id is not null")
+    want = liked.groupBy("product_category", "product_id").agg(F.count_distinct("customer_id").alias("users"))
+    assert sorted(map(tuple, table.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    # A full table that was written, but not named before a stop, does not count.
+    spark.range(1).write.parquet(f"{root}/full/upto=8")
+    assert feeds.item_popularity(spark, feed, files_per_batch=1).count() == want.count()

@@ -43,6 +43,10 @@ CASES = {
     "cohort_bounds_sweep": (profiles.cohort_bounds_sweep, profiles.COHORT_BOUNDS_SWEEP_SQL),
     "cross_domain_item_links": (graphs.cross_domain_item_links, graphs.CROSS_DOMAIN_ITEM_LINKS_SQL),
     "recommendation_scoring_job": (recommend.recommendation_scoring_job, recommend.RECOMMENDATION_SCORING_JOB_SQL),
+    "also_liked_products": (recommend.also_liked_products, recommend.ALSO_LIKED_PRODUCTS_SQL),
+    "cross_domain_backtest_job": (recommend.cross_domain_backtest_job, recommend.CROSS_DOMAIN_BACKTEST_JOB_SQL),
+    "embedding_propagation_job": (recommend.embedding_propagation_job, recommend.EMBEDDING_PROPAGATION_JOB_SQL),
+    "cohort_timeline": (profiles.cohort_timeline, profiles.COHORT_TIMELINE_SQL),
     "corpus_stats": (profiles.corpus_stats, profiles.CORPUS_STATS_SQL),
     "domain_coverage": (profiles.domain_coverage, profiles.DOMAIN_COVERAGE_SQL),
     "matrix_density": (profiles.matrix_density, profiles.MATRIX_DENSITY_SQL),

@@ -59,17 +59,23 @@ def max_index(df: DataFrame, indexes_col: str) -> int:
     return int(value or 0)
 
 
-def review_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def review_graph_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    book_bounds: tuple[int, int] = BOOK_BOUNDS,
+    music_bounds: tuple[int, int] = MUSIC_BOUNDS,
+) -> DataFrame:
     """Baskets -> indexed and binned baskets -> negatives and both item graphs, as four datasets.
 
     The indexed baskets are written first and every later dataset is derived
     from that saved copy, so user indexes and bins agree across outputs by
-    construction.
+    construction.  The bounds are those of the baskets' sizes, inclusive.
     """
     root = _root(spark, "review_graph", out_dir, tables_dir)
     raw = reviews(spark, tables_dir)  # fails early when a required column is missing
     pairs = positive_pairs(raw, [BOOKS.category, MUSIC.category])
-    baskets = cohort.dense_baskets(pairs, BOOKS, MUSIC, BOOK_BOUNDS, MUSIC_BOUNDS)
+    baskets = cohort.dense_baskets(pairs, BOOKS, MUSIC, book_bounds, music_bounds)
     paths = {
         name: f"{root}/{name}"
         for name in ("indexed_and_binned_reviews", "binned_reviews", "books_graph", "music_graph")

@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 from recprep.plans import cohorts, jobs, training
+from recprep.plans.common import books_music_baskets
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -46,3 +47,12 @@ def test_triples_of_music_and_bins_of_another_seed(spark):
     assert {r.user: r["count"] for r in rows} == {u: n for u, n in want.items() if n} != {}
     bins = [sorted(cohorts.user_bins(spark, where, *seed).collect()) for seed in ((), (1,), (2,))]
     assert bins[0] == bins[1] != bins[2]
+
+
+def test_review_graphs_of_other_basket_bounds(spark):
+    where = tables_dir("sf0.01")
+    report = jobs.review_graph_job(spark, where, tempfile.mkdtemp(prefix="recprep-job-"), (4, 20), (2, 15))
+    baskets = books_music_baskets(spark, where, (4, 20), (2, 15)).collect()
+    books, music = ({i for r in baskets for i in r[c]} for c in ("book_ids", "music_ids"))
+    want = {"indexed_and_binned_reviews": len(baskets), "binned_reviews": len(baskets), "books_graph": len(books), "music_graph": len(music)}
+    assert {r.output: r.rows for r in report.collect()} == want and baskets

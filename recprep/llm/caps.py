@@ -6,8 +6,10 @@ two short lists of random codewords, so a vector's scores with all directions
 are sums of its scores with few codewords.  One code misses up to a quarter of
 the pairs at a cosine of 0.9, so several independent codes are used, which
 together miss at most one or two in a thousand.  Vectors are dealt out by the
-first codeword of their filters, and every pair that shares a filter is
-verified by its cosine in double precision.
+first codeword of their filters, in large tables also by ranges of the second
+one, so that a vector is sent to no more groups than it has filters, however
+many vectors there are.  Every pair that shares a filter is verified by its
+cosine in double precision.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from recprep.sources.stages import materialize
 CODES = 5
 CODEWORDS = 128
 CAP = 3.0  # in standard deviations of the score of a random vector
-BLOCK = 4096
+PAIRS = 1 << 22  # pairs that are in memory together
+BLOCK = 1 << 17  # vectors that are compared in one task
+CAUGHT = 0.1  # twice the share of random vectors in the caps of one first codeword
 
 
 @lru_cache(maxsize=32)
@@ -93,14 +97,18 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
-def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
-    """``src, dst, links``: what every cap tells about its ``node, unit, copies`` rows.
+def second_ranges(vectors: int) -> int:
+    """Into how many ranges the second codewords are cut, a power of two, so that a group of random vectors fits a block."""
+    ranges = 1
+    while ranges < CODEWORDS and vectors * CAUGHT > BLOCK * ranges:
+        ranges *= 2
+    return ranges
 
-    Rows are linked if their cosine is at least ``cosine``; every such pair is
-    counted in one cap.  A row of the result says how many vectors are linked
-    with ``src`` there, copies included, and joins it to ``dst``, the smallest row
-    reachable over the pairs of that cap.  So a cap returns no more rows than it
-    holds, however many pairs there are.
+
+def dealt_vectors(vectors: DataFrame, ranges: int) -> DataFrame:
+    """``vectors`` once for every group that compares them; ``size, word, low, high`` name the group.
+
+    ``word`` stands for a code, its first codeword and one of the ``ranges`` of the second.
     """
 
     def deal(batch: pa.RecordBatch) -> dict:
@@ -108,56 +116,85 @@ def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
         rows, words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for size in {len(u) for u in units}:
             own = np.array([i for i, u in enumerate(units) if len(u) == size])
-            for part in np.array_split(own, len(own) // 4096 + 1):
+            for part in np.array_split(own, len(own) * ranges // 4096 + 1):
                 unit = np.frombuffer(b"".join([units[i] for i in part])).reshape(len(part), -1)
                 for code in range(CODES):
                     first, second = scores(unit, code)
-                    row, word = np.nonzero(first + second.max(1, keepdims=True) >= 0)
+                    highest = second.reshape(len(part), ranges, -1).max(2)
+                    row, word, within = np.nonzero(first[:, :, None] + highest[:, None] >= 0)
                     rows.append(part[row])
-                    words.append(code * CODEWORDS + word)
+                    words.append((code * CODEWORDS + word) * ranges + within)
         at = pa.array(np.concatenate(rows))
         return {"node": batch["node"].take(at), "word": pa.array(np.concatenate(words)), "size": pa.array([len(u) for u in units], pa.int32()).take(at)}
 
     dealt = materialize(map_slices(vectors, deal, "node long, word long, size int"))
-    # A codeword with many vectors is cut into blocks, and every pair of blocks is a group of its own.
+    # Only where many vectors are alike, a group is cut into blocks, and every pair of blocks is a group of its own.
     large = dealt.groupBy("size", "word").count().select("size", "word", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     caught = dealt.join(large, ["size", "word"]).join(vectors, "node")
     caught = caught.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     caught = caught.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    caught = caught.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
+    return caught.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
+
+
+def embedding_links(vectors: DataFrame, cosine: float) -> DataFrame:
+    """``src, dst, links``: what every cap tells about its ``node, unit, copies`` rows.
+
+    Rows are linked if their cosine is at least ``cosine``; every such pair is
+    counted in one cap.  A row of the result says how many vectors are linked
+    with ``src`` there, copies included, and joins it to ``dst``, the smallest row
+    reachable over the pairs of that cap.  So a cap returns no more rows than it
+    holds, however many pairs there are.  ``vectors`` is read several times, so
+    pass saved rows.
+    """
+    ranges = second_ranges(vectors.count())
 
     def verify(group: pa.Table) -> pa.Table:
-        code, word = divmod(group["word"][0].as_py(), CODEWORDS)
+        dealt_by, within = divmod(group["word"][0].as_py(), ranges)
+        code, word = divmod(dealt_by, CODEWORDS)
         node, own = group["node"].to_numpy(), group["own"].to_numpy()
         two_blocks = group["low"][0].as_py() != group["high"][0].as_py()
         copies = group["copies"].to_numpy()
         x = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(len(node), -1)
-        first, second = scores(x, code)
-        holds = first[:, word, None] + second >= 0
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k in range(CODEWORDS):
+        holds = np.zeros((len(x), CODEWORDS), bool)
+        for at in range(0, len(x), 4096):
+            first, second = scores(x[at : at + 4096], code)
+            holds[at : at + 4096] = first[:, word, None] + second >= 0
+        rows = np.arange(len(node))
+        links, low, found = np.zeros(len(node)), rows, []
+
+        def settle() -> None:
+            nonlocal links, low
+            a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+            found.clear()
+            used, where = np.unique(np.concatenate([a, b]), return_inverse=True)
+            new = ~_shared_before(x[used], where[: len(a)], where[len(a) :], code, word)
+            a, b = a[new], b[new]
+            links = links + np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+            low = smallest_reachable(len(node), np.concatenate([a, rows]), np.concatenate([b, low]))
+
+        width = CODEWORDS // ranges
+        for k in range(within * width, (within + 1) * width):
             inside = np.flatnonzero(holds[:, k])
-            for at in range(0, len(inside), 1024):
-                part = inside[at : at + 1024]
+            step = min(1024, max(1, PAIRS // max(len(inside), 1)))
+            for at in range(0, len(inside), step):
+                part = inside[at : at + step]
                 a, b = np.nonzero(x[part] @ x[inside[at:]].T >= cosine)
                 a, b = part[a], inside[at:][b]
                 new = (a < b) & ((own[a] != own[b]) | (not two_blocks))
                 a, b = a[new], b[new]
                 # The pair is reported by the first cap that holds both.
                 new = ~(holds[a, :k] & holds[b, :k]).any(1)
-                left.append(a[new])
-                right.append(b[new])
-        a, b = np.concatenate(left), np.concatenate(right)
-        if len(a):
-            used, where = np.unique(np.concatenate([a, b]), return_inverse=True)
-            new = ~_shared_before(x[used], where[: len(a)], where[len(a) :], code, word)
-            a, b = a[new], b[new]
-        links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+                if new.any():
+                    found.append((a[new], b[new]))
+                if sum(len(pair[0]) for pair in found) >= PAIRS:
+                    settle()
+        if found:
+            settle()
         linked = np.flatnonzero(links)
-        dst = node[smallest_reachable(len(node), a, b)[linked]]
+        dst = node[low[linked]]
         return pa.table({"src": pa.array(node[linked]), "dst": pa.array(dst), "links": pa.array(links[linked].astype(np.int64))})
 
-    return caught.groupBy("size", "word", "low", "high").applyInArrow(verify, "src long, dst long, links long")
+    return dealt_vectors(vectors, ranges).groupBy("size", "word", "low", "high").applyInArrow(verify, "src long, dst long, links long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:

@@ -45,6 +45,18 @@ def test_links_and_groups(spark, rows, monkeypatch, block):
     assert sum(got[i].component_id == groups.find(i) for i in ids) >= len(ids) - 3
 
 
+def test_vectors_are_sent_to_no_more_groups_in_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(caps, "BLOCK", 64)
+    unit = np.random.default_rng(5).normal(size=(12000, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    sent = []
+    for n in (3000, 12000):
+        rows = [(i, bytearray(u.tobytes()), 1) for i, u in enumerate(unit[:n])]
+        vectors = spark.createDataFrame(rows, "node long, unit binary, copies long")
+        sent.append(caps.dealt_vectors(vectors, caps.second_ranges(n)).count() / n)
+    assert sent[1] < 2 * sent[0]
+
+
 def test_pairs_just_above_the_threshold_are_found(spark):
     rng = np.random.default_rng(4)
     base, other = rng.normal(size=(2, 400, 64))

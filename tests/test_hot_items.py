@@ -6,6 +6,7 @@ The rows are made up for the test.
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,23 @@ def test_blocked_self_join_matches_all_pairs(spark):
         assert set(rows) == want
 
 
+def test_pairs_that_share_several_items_come_once_and_are_not_shuffled(spark):
+    draw = random.Random(3)
+    rows = sorted({("Books", u, f"p{int(300 * draw.random() ** 3)}") for u in range(150) for _ in range(12)})
+    rows += [("Music", u, f"m{u % 90}") for u in range(150)] + [("Music", u, f"n{u % 90}") for u in range(150)]
+    df = spark.createDataFrame(rows, "product_category string, holder int, product_id string")
+    pairs = graph.shared_item_pairs(df, ["product_category"], "holder", "product_id", block_users=20)
+    got = [tuple(r) for r in pairs.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == brute(rows)
+    both = graph.shared_item_pairs(df, [], "holder", ["product_category", "product_id"])
+    got = [tuple(r) for r in both.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {(a, b) for _, a, b in brute(rows)}
+    after_join = pairs._jdf.queryExecution().sparkPlan().toString().split("Join")[0]
+    assert "Aggregate" not in after_join and "Exchange" not in after_join
+
+
 def test_active_user_dropped_above_maximum(spark):
     # One customer reviews 5000 distinct books: far above the maximum, so it is dropped, not truncated.
     heavy = [("Books", "heavy", f"b{i}") for i in range(5000)] + [("Music", "heavy", "m1")]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recprep.operators.interactions import is_positive
+from recprep.sources.stages import materialize
 
 UNIT = 1_000_000_000  # worth of a link whose products have the same likers
 
@@ -54,6 +55,36 @@ def linked_items(past: DataFrame, users: DataFrame, source: str, target: str, k:
     links = known.join(of(target), "customer_id").groupBy("source_id", "product_id").agg(F.count(F.lit(1)).alias("both"))
     links = links.join(_likers(past, source).toDF("source_id", "source_likers"), "source_id").join(_likers(past, target), "product_id")
     links = links.select("source_id", "product_id", F.expr(f"{UNIT} * both div (source_likers + likers - both)").alias("worth"))
-    scores = asked.join(links, "source_id").groupBy("customer_id", "product_id").agg(F.sum("worth").alias("score"))
+    asked, links = materialize(asked), materialize(links)
+    scored = contenders(asked, links, k).join(asked, "customer_id").join(links, ["source_id", "product_id"])
+    scores = scored.groupBy("customer_id", "product_id").agg(F.sum("worth").alias("score"))
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return scores.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+
+
+def contenders(asked: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``customer_id, product_id``: every product that can be among a user's ``k`` with the highest sums of worth.
+
+    ``asked`` has ``customer_id, source_id`` and ``links`` ``source_id,
+    product_id, worth``, with worths from 0 to ``UNIT``.  A popular source
+    product is linked to nearly every product, so summing all links of all users
+    would grow with users times products.  Most of them cannot matter: if one of
+    a user's n source products has ``k`` links worth L or more, the best ``k``
+    products score at least L, and whatever scores as much has a link worth L / n.
+    """
+    by_worth = Window.partitionBy("source_id").orderBy(F.desc("worth"), "product_id")
+    kth = links.withColumn("place", F.row_number().over(by_worth)).where(F.col("place") == k).select("source_id", F.col("worth").alias("kth"))
+    per_user = asked.join(kth, "source_id", "left").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("kth"), F.lit(0)).alias("least"))
+    per_user = per_user.select("customer_id", "n", F.expr("(least + n - 1) div n").alias("least"))
+
+    # Links are looked up by their number of binary digits, so those worth too little are not even read.
+    digits = lambda worth: F.length(F.bin(worth))
+    wanted = asked.join(per_user, "customer_id").withColumn("digits", F.explode(F.sequence(digits("least"), F.lit(UNIT.bit_length()))))
+    found = wanted.join(links.withColumn("digits", digits("worth")), ["source_id", "digits"]).where(F.col("worth") >= F.col("least"))
+    # A product's other links, at most one per source product, are each worth less than ``least``.
+    more = (F.max("n") - F.count(F.lit(1))) * F.greatest(F.max("least") - 1, F.lit(0))
+    found = found.groupBy("customer_id", "product_id").agg(F.sum("worth").alias("sum"), more.alias("more"))
+    user = Window.partitionBy("customer_id")
+    found = found.withColumn("place", F.row_number().over(user.orderBy(F.desc("sum"))))
+    found = found.withColumn("kth", F.max(F.when(F.col("place") == k, F.col("sum"))).over(user))
+    return found.where(F.col("kth").isNull() | (F.col("sum") + F.col("more") >= F.col("kth"))).select("customer_id", "product_id")

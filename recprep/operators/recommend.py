@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recprep.sources.stages import materialize
+
 USER_BLOCK = 4096
 ITEM_BLOCK = 8192
 SCORED_AT_ONCE = 1 << 21  # scores of a block that are in memory together
+BAND_GROWTH = 8  # times as many items in every further band
 
 
 def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,8 +33,40 @@ def top_unseen_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
     ``users`` has ``customer_id, vector, seen``, where ``seen`` lists the
     indexes of the items that are not to be recommended; ``items`` has
     ``product_id, product_id_index, vector``.  Indexes ascend with the id, and
-    ties go to the smaller one.  Users and items meet as blocks of vectors, not
-    as rows, and every item is scored.  Vectors are finite and of one length.
+    ties go to the smaller one.  Vectors are finite and of one length.
+
+    An inner product is at most the product of both vectors' norms.  So items are
+    taken in bands, those with the largest norms first, and a user meets the next
+    band only while one of its items could still enter the user's ranking.  The
+    result is exact.  Both frames are read several times, so pass saved rows.
+    """
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    users, items = users.withColumn("norm", norm), items.withColumn("norm", norm)
+    n_items, ends = items.count(), [ITEM_BLOCK]
+    while ends[-1] < n_items:
+        ends.append(ends[-1] * BAND_GROWTH)
+    bounds = items.approxQuantile("norm", [1 - n / n_items for n in ends[:-1]], 0.1 * ITEM_BLOCK / n_items) if n_items > ITEM_BLOCK else []
+    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id_index")
+    best, above, asking = None, float("inf"), users
+    for least in sorted({*bounds, 0.0}, reverse=True):
+        if best is not None:
+            best = materialize(best)
+            kth = best.where(F.col("rank") == k).select("customer_id", F.col("score").alias("kth"))
+            # The margin covers rounding.
+            open_ended = F.col("kth").isNull() | (F.col("norm") * above * (1 + 1e-9) >= F.col("kth"))
+            asking = materialize(asking.join(kth, "customer_id", "left").where(open_ended).drop("kth"))
+            if asking.isEmpty():
+                break
+        found = _best_of_blocks(asking, items.where((F.col("norm") >= least) & (F.col("norm") < above)), k)
+        found = found if best is None else best.drop("rank").unionByName(found)
+        best, above = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k), least
+    return best.select("customer_id", "rank", "product_id", "score")
+
+
+def _best_of_blocks(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """``customer_id, product_id, product_id_index, score``: among others, the ``k`` best of ``items`` per user.
+
+    Users and items meet as blocks of vectors, not as rows.
     """
     n_users, n_items = users.count(), items.count()
     groups, parts = max(1, -(-n_users // USER_BLOCK)), max(1, -(-n_items // ITEM_BLOCK))
@@ -69,7 +104,4 @@ def top_unseen_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
             }
         )
 
-    best = met.groupBy("group", "part").applyInArrow(score, "customer_id string, product_id string, product_id_index int, score double")
-    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id_index")
-    ranked = best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-    return ranked.select("customer_id", "rank", "product_id", "score")
+    return met.groupBy("group", "part").applyInArrow(score, "customer_id string, product_id string, product_id_index int, score double")

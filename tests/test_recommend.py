@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 import pytest
 
 from recprep.operators import also_liked
+from recprep.operators import recommend as ranking
 from recprep.operators.propagation import propagate
 from recprep.operators.timeline import cohort_timeline
 from recprep.plans import recommend
+from recprep.sources.stages import materialize
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
 
@@ -55,3 +58,23 @@ def test_users_enter_and_leave_with_their_products(spark):
     found = [(r.month.month, *tuple(r)[1:]) for r in sorted(cohort_timeline(table, "Books", "Music", 1, 2).collect())]
     assert found == [(1, 0, 0, 0, 0, 0), (2, 1, 1, 0, 1, 1), (3, 2, 1, 0, 1, 2), (4, 2, 0, 0, 1, 2), (5, 1, 0, 1, 1, 1), (6, 1, 0, 0, 1, 1)]
     assert cohort_timeline(table.limit(0), "Books", "Music", 1, 2).count() == 0
+
+
+def test_items_with_short_vectors_are_ranked_and_not_sent_to_every_user(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ITEM_BLOCK", 20)
+    asked, of_blocks = [], ranking._best_of_blocks
+    monkeypatch.setattr(ranking, "_best_of_blocks", lambda users, items, k: asked.append((users.count(), items.count())) or of_blocks(users, items, k))
+    rng = np.random.default_rng(5)
+    # Whole numbers, so that equal scores are equal; the norms of items fall steeply.
+    users, items = rng.integers(1, 9, (60, 4)).astype(float), rng.integers(-9, 10, (400, 4)) * np.maximum(1, 2000 // np.arange(1, 401)[:, None]).astype(float)
+    users[0], seen = [-1.0, -1.0, -1.0, -1.0], [sorted(rng.permutation(400)[: 390 if u == 1 else 6].tolist()) for u in range(60)]
+    scores = users @ items.T
+    want = set()
+    for u in range(60):
+        order = [i for i in np.lexsort((np.arange(400), -scores[u])).tolist() if i not in seen[u]]
+        want |= {(f"u{u}", place + 1, f"p{i:03}", scores[u, i]) for place, i in enumerate(order[:12])}
+    asking = spark.createDataFrame([(f"u{u}", users[u].tolist(), seen[u]) for u in range(60)], "customer_id string, vector array<double>, seen array<int>")
+    offered = spark.createDataFrame([(f"p{i:03}", i, items[i].tolist()) for i in range(400)], "product_id string, product_id_index int, vector array<double>")
+    found = ranking.top_unseen_items(materialize(asking.coalesce(1)), materialize(offered.coalesce(1)), 12)
+    assert {tuple(r) for r in found.collect()} == want
+    assert sum(n for _, n in asked) == 400 and asked[0][0] == 60 and asked[-1][0] < 30

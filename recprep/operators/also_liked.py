@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recprep.sources.stages import materialize
 
 LONG_HISTORY = 500  # products of a customer above which pairs go through kinds
+PAIRS_PER_TASK = 250_000  # of short histories, so that a task's memory does not grow with the table
 
 
 def _first(rows: DataFrame, n: int, key: str, *order: Column | str) -> DataFrame:
@@ -58,18 +59,22 @@ def also_liked(pairs: DataFrame, k: int) -> DataFrame:
     columns = ["product_id", "other_product_id", "users", "similarity"]
 
     # Short histories: every pair once, the smaller id first.
-    baskets = pairs.where(~F.col("long")).groupBy("customer_id").agg(F.collect_list("product_id").alias("items"))
+    short = pairs.where(~F.col("long"))
+    n_pairs = short.groupBy("customer_id").agg(count.alias("n")).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = 1 + n_pairs // PAIRS_PER_TASK
+    baskets = short.repartition(tasks, "customer_id").groupBy("customer_id").agg(F.collect_list("product_id").alias("items"))
     shared = baskets.select(F.explode("items").alias("product_id"), "items").select(
         "product_id", F.explode(F.filter("items", lambda x: x > F.col("product_id"))).alias("other_product_id")
     )
     shared = shared.groupBy("product_id", "other_product_id").agg(count.alias("short"))
     shared = shared.join(products, "product_id").join(other(products), "other_product_id")
     shared = shared.join(met, ["kind", "other_kind"], "left").withColumn("users", F.col("short") + F.coalesce("users", F.lit(0)))
-    shared = shared.select("product_id", "other_product_id", "users", similarity)
+    shared = shared.select("product_id", "other_product_id", "users", similarity).repartition(tasks, "product_id", "other_product_id")
     turned = F.array(F.struct(*columns), F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"), "users", "similarity"))
-    shared = shared.select(F.inline(turned))
+    shared = _first(shared.select(F.inline(turned)), k, "product_id", F.desc("similarity"), "other_product_id").select(*columns)
 
-    # A pair that meets in both ways has its full count in ``shared``.
+    # A pair that meets in both ways has its full count in ``shared``.  If it is
+    # not among the first there, its lower count in ``far`` cannot lift it.
     found = shared.unionByName(far.select(*columns)).groupBy("product_id", "other_product_id")
     found = found.agg(F.max("users").alias("users"), F.max("similarity").alias("similarity"))
     ranked = _first(found, k, "product_id", F.desc("similarity"), "other_product_id")

@@ -6,6 +6,7 @@ import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recprep.operators import also_liked
 from recprep.operators import recommend as ranking
@@ -37,6 +38,15 @@ def test_one_long_history_of_products_that_look_alike(spark, monkeypatch):
     assert lists["p39"] == [("p00", 1, 0.5), ("p01", 1, 0.5)]
 
 
+def test_pairs_of_short_histories_are_ranked_before_they_are_merged(spark):
+    # All pairs of products are many; only the first of every product go on.
+    pairs = [(f"u{u}", f"p{(u * i) % 13:02}") for u in range(12) for i in range(1, 6)]
+    found = also_liked.also_liked(spark.createDataFrame(pairs, "customer_id string, product_id string").distinct(), 3)
+    merged = found._jdf.queryExecution().sparkPlan().toString().split("Union")[1]
+    assert "Window" in merged.split("Join")[0]
+    assert found.groupBy("product_id").count().agg(F.max("count")).first()[0] == 3
+
+
 def test_vectors_spread_along_links(spark):
     links = spark.createDataFrame([("a", "x"), ("x", "a"), ("b", "x"), ("x", "b")], "node string, other string")
     vectors = spark.createDataFrame([("a", [2.0, 0.0]), ("x", [0.0, 4.0]), ("alone", [9.0, 9.0])], "node string, vector array<double>")
